@@ -14,7 +14,12 @@ SCORE_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
 def histogram_bin(score: Column) -> Column:
-    """floor(score · 10) / 10, with scores at or above 1 in bin 0.9 and at or below -1 in bin -1.0."""
+    """floor(score · 10) / 10, with scores at or above 1 in bin 0.9 and at or below -1 in bin -1.0.
+
+    The score is rounded to 12 places first, so a score that is exactly on a
+    bin edge (0.5, say) does not fall below it by rounding noise.
+    """
+    score = F.round(score, 12)
     return (
         F.when(score >= 1, F.lit(0.9))
         .when(score <= -1, F.lit(-1.0))
