@@ -1,7 +1,9 @@
 """The abstract change feed: merging revisions into a current table.
 
 For each article the winning row is the one with the highest revision, then
-the latest ingestion time, then the greatest body (null bodies lose). The
+the latest ingestion time, then the greatest body (null bodies lose); rows
+still tied are decided by update time, status, journal and title, nulls
+losing, so the choice never depends on arrival order. The
 winner is found with one ``max`` over a struct whose fields are in that
 order, a partial aggregation: arrival order never matters, a repeated delivery
 changes nothing, and an article with very many rows costs no single task more.

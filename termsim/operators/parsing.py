@@ -69,12 +69,14 @@ def distinct_bodies(parsed: DataFrame, marker: str = DEFAULT_MARKER) -> DataFram
     Only bodies with at least one marker term are returned: the others add
     nothing but their id, which `document_ids` counts. The shuffle carries the
     id, a 32-byte digest of the body and the marker terms, never the text.
+    Bodies without terms are dropped after the de-duplication, so the test
+    cannot be pushed down to the scan and split every body a second time.
     """
     terms = T.marker_terms_of_text(F.col("body"), marker)
     return (
         parsed.select("doc_id", T.body_digest(F.col("body")).alias("digest"), terms.alias("terms"))
-        .where(F.size("terms") > 0)
         .dropDuplicates(["doc_id", "digest"])
+        .where(F.size("terms") > 0)
         .select("doc_id", "terms")
     )
 

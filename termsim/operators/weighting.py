@@ -64,8 +64,12 @@ def count_terms(doc_terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Several rows of one document add up. Partial aggregation runs before the
     shuffle, so a document or term with many rows costs no single task more.
     """
+    # explode_outer with a filter on its output: a plain explode makes the
+    # optimizer push a size(terms) > 0 test down to the scan, which would split
+    # every text twice.
     return (
-        doc_terms.select(*by, "doc_id", F.explode("terms").alias("term"))
+        doc_terms.select(*by, "doc_id", F.explode_outer("terms").alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy(*by, "doc_id", "term")
         .agg(F.count(F.lit(1)).alias("term_count"))
     )
@@ -110,8 +114,8 @@ def corpus_from_token_arrays(tokenized: DataFrame, marker: str = parsing.DEFAULT
                 "terms"
             ),
         )
-        .where(F.size("terms") > 0)
         .dropDuplicates(["doc_id", "digest"])
+        .where(F.size("terms") > 0)
     )
     return Corpus(count_terms(rows), tokenized.select("doc_id").distinct())
 
@@ -143,6 +147,7 @@ def term_frequency_table(corpus: Corpus) -> DataFrame:
     it to split very wide documents. The table is materialised: weighting,
     statistics and scoring all read it.
     """
+    corpus = Corpus(materialize(corpus.counts), corpus.documents, corpus.by)
     stats = _document_stats(corpus)
     if corpus.by:
         stats = stats.withColumn("_doc_key", F.struct(*corpus.by, "doc_id"))

@@ -17,5 +17,22 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One Parquet table `name` from a folder holding ``<name>.parquet`` tables."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """One Parquet table `name` from a folder holding ``<name>.parquet`` tables.
+
+    The scan is spread over the session's parallelism when it has fewer splits
+    (see `spread_input`).
+    """
+    return spread_input(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """`df` spread evenly over the session's parallelism if its scan has fewer partitions.
+
+    A table stored as one large row group is read by one task, which would
+    then tokenize the whole corpus alone. Large inputs already have many
+    splits and pass through unchanged, so no shuffle of raw text is added.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
