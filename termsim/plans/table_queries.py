@@ -26,11 +26,16 @@ from termsim.session import work_folder
 from termsim.sinks import text as sinks
 from termsim.sinks.versioned import VersionedTable
 from termsim.sources.corpus import read_table
+from termsim.streaming import pipelines as SP
+from termsim.streaming.jobs import StreamFolders
 
 # Markers scored side by side by the multi-marker report: the marker and its upper-case form.
 MULTI_MARKERS = ("gene_", "GENE_")
 # Number of most frequent terms the related-terms lookup asks about.
 LOOKUP_TERMS = 3
+# File names of the tables the streaming jobs read as landing files.
+CORPUS_LINES_FILE = "corpus_lines.parquet"
+ABSTRACTS_FILE = "abstracts.parquet"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,3 +325,39 @@ def approximate_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFra
     parsed = _parsed(spark, tables_dir)
     terms = T.marker_terms_of_text(F.col("body"), P.DEFAULT_MARKER)
     return AN.approximate_vocabulary_size(parsed.select(terms.alias("terms")))
+
+
+# ---------------------------------------------------------------- streams over the table files
+
+
+def _stream_folders(spark: SparkSession) -> StreamFolders:
+    return StreamFolders(work_folder(spark, "stream-checkpoint"), work_folder(spark, "stream-output"))
+
+
+def streaming_term_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus_lines file read as a stream; scores republished once the stream has caught up."""
+    return SP.streaming_term_similarity(spark, tables_dir, _stream_folders(spark), file_glob=CORPUS_LINES_FILE)
+
+
+def streaming_collection_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SP.streaming_collection_frequency(spark, tables_dir, _stream_folders(spark), file_glob=CORPUS_LINES_FILE)
+
+
+def streaming_new_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SP.streaming_new_terms(spark, tables_dir, _stream_folders(spark), file_glob=CORPUS_LINES_FILE)
+
+
+def streaming_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SP.streaming_distinct_lines(spark, tables_dir, _stream_folders(spark), file_glob=CORPUS_LINES_FILE)
+
+
+def streaming_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SP.streaming_line_quality(spark, tables_dir, _stream_folders(spark), file_glob=CORPUS_LINES_FILE)
+
+
+def streaming_current_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SP.streaming_current_abstracts(spark, tables_dir, _stream_folders(spark), file_glob=ABSTRACTS_FILE)
+
+
+def windowed_term_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SP.windowed_term_mentions(spark, tables_dir, _stream_folders(spark), file_glob=ABSTRACTS_FILE)

@@ -49,10 +49,23 @@ class VersionedTable:
         latest = self.latest()
         return None if latest is None else self.spark.read.parquet(latest["data_path"])
 
-    def commit(self, df: DataFrame, info: dict | None = None) -> int:
-        """Write `df` as the next version and commit it; returns the version number."""
-        latest = self.latest()
-        version = 1 if latest is None else latest["version"] + 1
+    def read_all(self) -> DataFrame | None:
+        """Every committed version's rows together (for tables whose versions are deltas)."""
+        paths = [c["data_path"] for c in self.commits()]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def has_version(self, version: int) -> bool:
+        return any(c["version"] == version for c in self.commits())
+
+    def commit(self, df: DataFrame, info: dict | None = None, version: int | None = None) -> int:
+        """Write `df` as a version (the next one by default) and commit it; returns the version number.
+
+        Committing a version that already exists fails, so a replayed
+        micro-batch can never be counted twice.
+        """
+        if version is None:
+            latest = self.latest()
+            version = 1 if latest is None else latest["version"] + 1
         data_path = f"{self.root}/data/{version:012d}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(data_path)
         record = self.spark.createDataFrame([(version, data_path, json.dumps(info or {}))], _COMMIT_SCHEMA)
