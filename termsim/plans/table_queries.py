@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from termsim.functions import text as T
 from termsim.operators import abstracts as A
 from termsim.operators import analysis as AN
+from termsim.operators import approximate as AP
 from termsim.operators import evaluation as E
+from termsim.operators import graph as G
+from termsim.operators import learning as L
 from termsim.operators import parsing as P
 from termsim.operators import ranking as R
 from termsim.operators import similarity as S
 from termsim.operators import vectors as V
 from termsim.operators import weighting as W
 from termsim.plans import jobs
+from termsim.plans.incremental import IncrementalCorpus
 from termsim.session import work_folder
 from termsim.sinks import text as sinks
 from termsim.sinks.versioned import VersionedTable
@@ -361,3 +365,70 @@ def streaming_current_abstracts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def windowed_term_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SP.windowed_term_mentions(spark, tables_dir, _stream_folders(spark), file_glob=ABSTRACTS_FILE)
+
+
+def incremental_corpus_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two refreshes of the corpus_lines files: up to the median landing time, then up to the latest."""
+    lines = _lines(spark, tables_dir)
+    times = lines.agg(
+        F.percentile_approx("landed_at", 0.5).alias("middle"), F.max("landed_at").alias("latest")
+    ).first()
+    corpus = IncrementalCorpus(spark, work_folder(spark, "incremental"))
+    corpus.refresh(lines, times["middle"])
+    return corpus.refresh(lines, times["latest"])
+
+
+# ---------------------------------------------------------------- estimates and learned views
+
+# Score at or above which standard pairs count as highly similar or as linked terms.
+HIGH_SIMILARITY = 0.8
+COMPONENT_THRESHOLD = 0.5
+SAMPLE_FRACTION = 0.2
+CLUSTERS = 8
+
+
+def approximate_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred most frequent marker terms of the distinct corpus lines."""
+    bodies = P.distinct_bodies(_parsed(spark, tables_dir))
+    return AP.approximate_top_terms(bodies, k=100)
+
+
+def approximate_similar_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard pairs scoring at least 0.8, found by pairing only the heavy postings of each term."""
+    stages = _stages(spark, tables_dir)
+    unit = S.normalised_term_postings(stages.corpus, W.STANDARD, stages.tf)
+    return AP.similar_pairs(unit, HIGH_SIMILARITY)
+
+
+def similarity_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Families of terms linked by standard scores of at least 0.5."""
+    pairs = _stages(spark, tables_dir).pairs(W.STANDARD)
+    edges = pairs.where((F.col("term_a") < F.col("term_b")) & (F.round("similarity", 12) >= COMPONENT_THRESHOLD))
+    return G.connected_components(edges.select("term_a", "term_b"))
+
+
+def sampled_term_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compat scores from a fifth of the documents, drawn by a hash of the id."""
+    corpus = W.corpus_from_lines(_parsed(spark, tables_dir))
+    return AP.sampled_term_similarity(corpus, SAMPLE_FRACTION)
+
+
+def term_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 32-dimensional vector per term, projected from its standard TF-IDF vector."""
+    stages = _stages(spark, tables_dir)
+    return L.term_embeddings(S.normalised_term_postings(stages.corpus, W.STANDARD, stages.tf))
+
+
+def term_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms in eight clusters by k-means on their embeddings."""
+    return L.term_clusters(term_embeddings(spark, tables_dir), k=CLUSTERS)
+
+
+def relatedness_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each standard pair is related, learned from the curated judgements."""
+    stages = _stages(spark, tables_dir)
+    standard, compat = stages.pairs(W.STANDARD), stages.pairs(W.COMPAT)
+    features = L.pair_features(standard, compat, S.term_cooccurrence_counts(stages.corpus))
+    judgements = E.curated_judgements(read_table(spark, tables_dir, "curated_pairs"))
+    scored, _ = L.relatedness_classifier(features, judgements, work_folder(spark, "relatedness-model"))
+    return scored
