@@ -36,3 +36,51 @@ def spread_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= parallelism:
         return df
     return df.repartition(parallelism)
+
+
+def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under `path` with ``source`` (file path) and 1-based ``line_no``.
+
+    Line numbers come from each row's position in its file: the rows are
+    numbered within each input split, and the splits of a file (one small row
+    per split) are summed in file order and joined back by broadcast.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from termsim.operators.skew import materialize
+
+    row_bits = 33  # monotonically_increasing_id keeps the split index above bit 33
+    raw = materialize(
+        read_corpus(spark, path).select(
+            F.col("_metadata.file_path").alias("source"),
+            "value",
+            F.monotonically_increasing_id().alias("_row_id"),
+        )
+    )
+    split = F.shiftright(F.col("_row_id"), row_bits)
+    per_split = raw.groupBy("source", split.alias("_split")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_row_id").alias("_first")
+    )
+    # One row per (file, split): bounded by the number of input splits.
+    offsets = per_split.select(
+        "source",
+        "_split",
+        "_first",
+        F.coalesce(
+            F.sum("_rows").over(
+                Window.partitionBy("source").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    return (
+        raw.withColumn("_split", split)
+        .join(F.broadcast(offsets), ["source", "_split"])
+        .select(
+            "source",
+            (F.col("_offset") + F.col("_row_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+            F.lit(None).cast("timestamp_ntz").alias("landed_at"),
+            "value",
+        )
+    )
