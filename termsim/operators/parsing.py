@@ -63,22 +63,23 @@ def filter_terms(tokenized: DataFrame, marker: str = DEFAULT_MARKER) -> DataFram
     return tokenized.select(*keep, T.terms_with_marker(F.col("tokens"), marker).alias("terms"))
 
 
-def distinct_bodies(parsed: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
+def distinct_bodies(parsed: DataFrame, marker: str = DEFAULT_MARKER, keep_empty: bool = False) -> DataFrame:
     """One row per distinct ``(doc_id, body)`` holding the body's marker terms.
 
     Only bodies with at least one marker term are returned: the others add
     nothing but their id, which `document_ids` counts. The shuffle carries the
     id, a 32-byte digest of the body and the marker terms, never the text.
     Bodies without terms are dropped after the de-duplication, so the test
-    cannot be pushed down to the scan and split every body a second time.
+    cannot be pushed down to the scan and split every body a second time;
+    with `keep_empty` they are kept (with an empty array) to list documents.
     """
     terms = T.marker_terms_of_text(F.col("body"), marker)
-    return (
-        parsed.select("doc_id", T.body_digest(F.col("body")).alias("digest"), terms.alias("terms"))
-        .dropDuplicates(["doc_id", "digest"])
-        .where(F.size("terms") > 0)
-        .select("doc_id", "terms")
+    bodies = parsed.select("doc_id", T.body_digest(F.col("body")).alias("digest"), terms.alias("terms")).dropDuplicates(
+        ["doc_id", "digest"]
     )
+    if keep_empty:
+        return bodies.select("doc_id", "terms")
+    return bodies.where(F.size("terms") > 0).select("doc_id", "terms")
 
 
 def document_ids(parsed: DataFrame) -> DataFrame:

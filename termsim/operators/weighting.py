@@ -19,7 +19,7 @@ the data score every journal or every marker.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +50,20 @@ class Corpus:
     counts: DataFrame
     documents: DataFrame
     by: tuple[str, ...] = ()
+    _n: dict = field(default_factory=dict, compare=False, repr=False)
 
     def n_docs(self) -> Column | DataFrame:
-        """N: a scalar column for one corpus, or a ``*by, n_docs`` table per group."""
-        if not self.by:
-            return self.documents.agg(F.count(F.lit(1))).scalar()
-        return self.documents.groupBy(*self.by).agg(F.count(F.lit(1)).alias("n_docs"))
+        """N: a constant for one corpus, or a ``*by, n_docs`` table per group.
+
+        It is counted once per corpus, so later stages do not re-read the
+        documents to recompute it.
+        """
+        if "n" not in self._n:
+            if not self.by:
+                self._n["n"] = F.lit(self.documents.count()).cast("bigint")
+            else:
+                self._n["n"] = materialize(self.documents.groupBy(*self.by).agg(F.count(F.lit(1)).alias("n_docs")))
+        return self._n["n"]
 
 
 def count_terms(doc_terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -76,9 +84,15 @@ def count_terms(doc_terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def corpus_from_lines(parsed: DataFrame, marker: str = parsing.DEFAULT_MARKER) -> Corpus:
-    """Corpus of parsed corpus lines: distinct lines once, lines sharing an id merged."""
-    bodies = parsing.distinct_bodies(parsed, marker)
-    return Corpus(count_terms(bodies), parsing.document_ids(parsed))
+    """Corpus of parsed corpus lines: distinct lines once, lines sharing an id merged.
+
+    The text is parsed once: the distinct (doc_id, body digest, marker terms)
+    rows are materialised, and both the term counts and the document list come
+    from them.
+    """
+    bodies = materialize(parsing.distinct_bodies(parsed, marker, keep_empty=True))
+    with_terms = bodies.where(F.size("terms") > 0)
+    return Corpus(count_terms(with_terms), bodies.select("doc_id").distinct())
 
 
 def corpus_from_texts(
