@@ -66,3 +66,24 @@ def test_streaming_scores_equal_batch(spark, scratch):
         start + dt.timedelta(days=1): (1, 4, 1, 1),
         start + dt.timedelta(days=2): (1, 3, 0, 2),
     }
+
+
+def test_incremental_refresh_resumes_without_double_counting(spark, scratch):
+    from termsim.plans.incremental import IncrementalCorpus
+
+    start = dt.datetime(2026, 3, 1)
+    rows = [
+        (name, i + 1, start + dt.timedelta(days=k), v)
+        for k, (name, values) in enumerate(FILES)
+        for i, v in enumerate(values)
+    ]
+    lines = spark.createDataFrame(rows, CORPUS_LINES_SCHEMA)
+    corpus = IncrementalCorpus(spark, os.path.join(scratch, "incremental"))
+    corpus.refresh(lines, start)
+    corpus.ingest(lines, start + dt.timedelta(days=2))  # stopped after recording, before publishing
+    corpus.refresh(lines, start + dt.timedelta(days=2))  # rerun with the same cutoff
+    got = {(r.term_a, r.term_b): r.similarity for r in corpus.current().collect()}
+    expected = {(r.term_a, r.term_b): r.similarity for r in jobs.corpus_stages(lines).pairs("compat").collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
+    assert corpus.processed_files().count() == 3
