@@ -15,7 +15,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "version BIGINT, data_path STRING, info STRING"
 
@@ -71,9 +70,3 @@ class VersionedTable:
         record = self.spark.createDataFrame([(version, data_path, json.dumps(info or {}))], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self._commits_path}/{version:012d}")
         return version
-
-
-def latest_rows_or_empty(table: VersionedTable, empty: DataFrame) -> DataFrame:
-    """The table's latest version, or `empty` (same schema) before the first commit."""
-    current = table.read()
-    return empty if current is None else current.select(*[F.col(c) for c in empty.columns])
