@@ -18,6 +18,7 @@ from termsim.operators import parsing as P
 from termsim.operators import similarity as S
 from termsim.operators import vectors as V
 from termsim.operators import weighting as W
+from termsim.operators.skew import materialize
 from termsim.sinks import text as sinks
 
 # Marker used on the general-prose `documents` table, where no 'gene_' term occurs.
@@ -140,18 +141,14 @@ def multi_marker_similarity(lines: DataFrame, markers: Sequence[str], mode: str
     per_marker = F.array(
         *[F.struct(F.lit(m).alias("marker"), T.terms_with_marker(tokens, m).alias("terms")) for m in markers]
     )
-    bodies = (
-        parsed.select("doc_id", T.body_digest(F.col("body")).alias("digest"), F.inline(per_marker))
-        .dropDuplicates(["marker", "doc_id", "digest"])
-        .where(F.size("terms") > 0)
+    # One row per marker and distinct line, terms possibly empty: every marker
+    # sees every document, and the text is parsed once.
+    bodies = materialize(
+        parsed.select("doc_id", T.body_digest(F.col("body")).alias("digest"), F.inline(per_marker)).dropDuplicates(
+            ["marker", "doc_id", "digest"]
+        )
     )
-    documents = _documents_per_marker(parsed, markers)
-    counts = W.count_terms(bodies.select("marker", "doc_id", "terms"), by=["marker"])
+    documents = bodies.select("marker", "doc_id").distinct()
+    counts = W.count_terms(bodies.where(F.size("terms") > 0).select("marker", "doc_id", "terms"), by=["marker"])
     corpus = W.Corpus(counts, documents, ("marker",))
     return S.score_term_pairs(corpus, mode)
-
-
-def _documents_per_marker(parsed: DataFrame, markers: Sequence[str]) -> DataFrame:
-    """Every document once per marker: all markers share the same documents and N."""
-    tagged = F.explode(F.array(*[F.lit(m) for m in markers]))
-    return P.document_ids(parsed).select(tagged.alias("marker"), "doc_id")

@@ -97,3 +97,28 @@ def test_merge_repeated_documents_sorted_terms(spark):
     lengths = {r.doc_id: r.n_terms for r in W.document_lengths(corpus).collect()}
     assert lengths == {"d1": 3, "d2": 0}
     assert corpus.counts.where(F.col("doc_id") == "d1").count() == 2
+
+
+def test_text_lines_carry_file_and_line_number(spark, scratch):
+    from termsim.sources.corpus import read_corpus_lines
+
+    folder = os.path.join(scratch, "numbered")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.tsv"), "w", encoding="utf-8") as fh:
+        fh.write("d1\tgene_a\nbad\n\nd2\tgene_b\n")
+    with open(os.path.join(folder, "b.tsv"), "w", encoding="utf-8") as fh:
+        fh.write("x\n" * 3 + "d3\tgene_c\n")
+    rows = {(os.path.basename(r.source), r.line_no): r.value for r in read_corpus_lines(spark, folder).collect()}
+    assert rows == {("a.tsv", 1): "d1\tgene_a", ("a.tsv", 2): "bad", ("a.tsv", 3): "", ("a.tsv", 4): "d2\tgene_b",
+                    ("b.tsv", 1): "x", ("b.tsv", 2): "x", ("b.tsv", 3): "x", ("b.tsv", 4): "d3\tgene_c"}
+
+
+def test_command_line_requires_master_and_input():
+    from termsim.__main__ import parse_args
+
+    with pytest.raises(SystemExit):
+        parse_args([])
+    with pytest.raises(SystemExit):
+        parse_args(["local[2]"])
+    args = parse_args(["local[2]", "/in", "--output", "/out", "--quarantine", "/q"])
+    assert (args.master, args.input_path, args.marker) == ("local[2]", "/in", "gene_")
