@@ -43,20 +43,19 @@ def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Line numbers come from each row's position in its file: the rows are
     numbered within each input split, and the splits of a file (one small row
-    per split) are summed in file order and joined back by broadcast.
+    per split) are summed in file order and joined back by broadcast. The row
+    ids are taken right at the file scan, which reads the same splits in the
+    same order every time, so the two reads of the files agree and the text is
+    never copied.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    from termsim.operators.skew import materialize
-
     row_bits = 33  # monotonically_increasing_id keeps the split index above bit 33
-    raw = materialize(
-        read_corpus(spark, path).select(
-            F.col("_metadata.file_path").alias("source"),
-            "value",
-            F.monotonically_increasing_id().alias("_row_id"),
-        )
+    raw = read_corpus(spark, path).select(
+        F.col("_metadata.file_path").alias("source"),
+        "value",
+        F.monotonically_increasing_id().alias("_row_id"),
     )
     split = F.shiftright(F.col("_row_id"), row_bits)
     per_split = raw.groupBy("source", split.alias("_split")).agg(
