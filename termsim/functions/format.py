@@ -15,17 +15,17 @@ def score_text(score: Column) -> Column:
 
 
 def pair_label(term_a: Column, term_b: Column) -> Column:
-    """'a, b': the label of a scored pair in the printed result."""
+    """'a, b': the label of a scored pair in the compat listing."""
     return F.concat(term_a, F.lit(", "), term_b)
 
 
 def tuple_line(term_a: Column, term_b: Column, score: Column) -> Column:
-    """'(a, b,score)': one printed result line of the original job."""
+    """'(a, b,score)': one line of the compat pair listing."""
     return F.concat(F.lit("("), term_a, F.lit(", "), term_b, F.lit(","), score_text(score), F.lit(")"))
 
 
 def plain_line(term_a: Column, term_b: Column, score: Column) -> Column:
-    """'a b score': the line form the problem statement describes."""
+    """'a b score': one line of the plain listing, most similar first."""
     return F.concat_ws(" ", term_a, term_b, score_text(score))
 
 

@@ -123,7 +123,8 @@ def merge_repeated_documents(parsed: DataFrame, marker: str = DEFAULT_MARKER) ->
 def repeated_id_report(parsed: DataFrame) -> DataFrame:
     """Document ids that occur with more than one distinct body.
 
-    These are the ids whose score the original job made depend on line order.
+    These are the ids whose scores would depend on line order if their lines
+    were scored as separate documents under one id.
     `sources` lists the distinct files the id's lines came from.
     """
     per_body = parsed.groupBy("doc_id", T.body_digest(F.col("body")).alias("digest")).agg(

@@ -2,7 +2,7 @@
 
 Two weightings are offered:
 
-* ``compat`` (the default) reproduces the original job: the IDF divides the
+* ``compat`` (the default) is the established listing weighting: the IDF divides the
   corpus size by a term's total number of occurrences, so it can be zero or
   negative, and a term's norm counts each posting once per occurrence;
 * ``standard`` is the textbook form: the IDF divides by the number of
@@ -178,7 +178,7 @@ def term_frequency(corpus: Corpus) -> DataFrame:
 
 
 def term_frequency_per_occurrence(tf: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The original per-occurrence form: each (doc_id, term, tf) repeated term_count times."""
+    """The per-occurrence form: each (doc_id, term, tf) repeated term_count times."""
     return tf.select(
         *by, "doc_id", "term", "tf", F.explode(F.array_repeat(F.lit(0), F.col("term_count").cast("int")))
     ).drop("col")

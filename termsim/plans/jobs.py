@@ -1,7 +1,7 @@
 """Complete jobs composed from the operators.
 
 Each job takes DataFrames (and output folders where it writes) and returns
-DataFrames; nothing is collected to the driver.
+DataFrames; no table is collected into the Spark driver.
 """
 
 from __future__ import annotations

@@ -30,8 +30,8 @@ def write_positioned_lines(positioned: DataFrame, path: str) -> None:
 def pair_lines(pairs: DataFrame, style: str = "tuple", descending: bool | None = None) -> DataFrame:
     """``position, line`` for sorted pairs.
 
-    style 'tuple' gives '(a, b,score)' in ascending order (the original job's
-    output); 'plain' gives 'a b score' with the most similar first.
+    style 'tuple' gives '(a, b,score)' in ascending order (the compat listing
+    form); 'plain' gives 'a b score' with the most similar first.
     """
     if style not in ("tuple", "plain"):
         raise ValueError("style must be 'tuple' or 'plain'")
