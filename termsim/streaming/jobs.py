@@ -141,11 +141,14 @@ def new_term_updates(lines: DataFrame, marker: str = P.DEFAULT_MARKER) -> DataFr
 
 
 def distinct_line_updates(lines: DataFrame) -> DataFrame:
-    """Per distinct line text: its first occurrence and its number of copies so far."""
+    """Per distinct line text: where it first occurred and its number of copies so far.
+
+    The state holds a 32-byte digest and a position per distinct line, not
+    the text; `lines_at` fetches the texts once the stream has caught up.
+    """
     classified = P.classify_lines(lines)
-    return P.first_occurrences(classified, keep_line=True).select(
+    return P.first_occurrences(classified).select(
         "line_digest",
-        F.col("first.line").alias("line"),
         F.col("first.source").alias("source"),
         F.col("first.line_no").alias("line_no"),
         F.col("first.landed_at").alias("landed_at"),
@@ -153,6 +156,12 @@ def distinct_line_updates(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_at(positions: DataFrame, lines: DataFrame) -> DataFrame:
+    """The text of each (source, line_no) position, less one trailing carriage return."""
+    texts = P.classify_lines(lines).select("source", "line_no", "line")
+    return positions.join(texts, ["source", "line_no"])
+
+
 def landing_day_updates(lines: DataFrame) -> DataFrame:
     """Per landing day and file: lines and malformed lines so far."""
     classified = P.classify_lines(lines)
@@ -209,16 +218,19 @@ def counted_mentions(feed: DataFrame, marker: str = P.DEFAULT_MARKER) -> tuple[D
     seven days after its revision time; exact repeats count once. Rows arrive
     in ingestion order, so a row whose revision time is more than seven days
     behind the latest revision time seen would be too late anyway: the
-    watermark drops state for such days without changing any count.
+    watermark drops state for such days without changing any count. Exact
+    repeats are found by a digest of the whole row, so the state holds no text.
     """
     late = F.col("ingested_at") > F.col("updated_at") + F.expr(f"INTERVAL {MAX_LATENESS}")
     usable = F.col("updated_at").isNotNull() & F.col("body").isNotNull()
     too_late = feed.where(usable & late)
+    row_digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in feed.columns])), 256)
     counted = (
         feed.where(usable & ~late)
         .withColumn("_event_time", F.col("updated_at").cast("timestamp"))
+        .withColumn("_row_digest", row_digest)
         .withWatermark("_event_time", MAX_LATENESS)
-        .dropDuplicates([*feed.columns, "_event_time"])
+        .dropDuplicates(["_row_digest", "_event_time"])
     )
     body = T.breaks_to_spaces(F.col("body"), A.BODY_BREAKS)
     mentions = (

@@ -56,7 +56,11 @@ def streaming_distinct_lines(spark, landing, folders: StreamFolders, files_per_t
     schema = "line string, source string, line_no bigint, landed_at timestamp_ntz, n_copies bigint"
     if rows is None:
         return _empty(spark, schema)
-    return rows.select("line", "source", "line_no", "landed_at", "n_copies")
+    reader = spark.read.schema(J.CORPUS_LINES_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    landed = reader.parquet(landing)
+    return J.lines_at(rows, landed).select("line", "source", "line_no", "landed_at", "n_copies")
 
 
 def streaming_line_quality(spark, landing, folders: StreamFolders, files_per_trigger=1, file_glob=None) -> DataFrame:
