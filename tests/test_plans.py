@@ -47,3 +47,28 @@ def test_hot_keys_are_joined_by_broadcast(spark):
     joined = join_key_stats(rows, stats, "key", "n", max_hot_keys=4)
     assert joined.count() == 1050
     assert joined.where(F.col("key") == "hot").select("top").distinct().first().top == 999
+
+
+def test_hot_document_and_hot_term_scores(spark):
+    import random
+
+    from brute import scores as brute_scores
+
+    rng = random.Random(3)
+    vocab = [f"gene_{i}" for i in range(40)]
+    lines = []
+    for i in range(60):
+        # One id carries a third of all lines, each with a different body.
+        doc = "hot" if i % 3 == 0 else f"d{i}"
+        words = ["gene_common"] * rng.randint(0, 2) + rng.sample(vocab, rng.randint(1, 6)) + ["word"]
+        lines.append((doc, " ".join(words)))
+    df = spark.createDataFrame([(f"{d}\t{b}",) for d, b in lines], "value string")
+    corpus = W.corpus_from_lines(P.parse_documents(df))
+    merged = {}
+    for doc, body in set(lines):
+        merged.setdefault(doc, []).extend(body.split(" "))
+    for mode in ("compat", "standard"):
+        got = {(r.term_a, r.term_b): r.similarity for r in S.score_term_pairs(corpus, mode, cell_terms=8).collect()}
+        expected = brute_scores(merged, "gene_", mode)
+        assert got.keys() == expected.keys()
+        assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
