@@ -87,3 +87,23 @@ def test_incremental_refresh_resumes_without_double_counting(spark, scratch):
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
     assert corpus.processed_files().count() == 3
+
+
+def test_current_table_merge_is_idempotent_and_order_free(spark, scratch):
+    from termsim.operators import abstracts as A
+    from termsim.sinks.versioned import VersionedTable
+
+    schema = ("doc_id bigint, revision int, updated_at timestamp_ntz, ingested_at timestamp_ntz, status string, "
+              "journal string, title string, body string")
+    t = dt.datetime(2026, 2, 1)
+    # Made-up revisions: article 2 is retracted at its latest revision, article 1's old revision arrives late.
+    early = [(1, 2, t, t, "Corrected ", "J", "x", "gene_a b"), (2, 1, t, t, "published", "J", "y", "gene_b")]
+    late = [(1, 1, t, t + dt.timedelta(days=20), "published", "J", "x", "old"),
+            (2, 2, t, t + dt.timedelta(days=1), " RETRACTED", "J", "y", None)]
+    table = VersionedTable(spark, os.path.join(scratch, "current"))
+    table.commit(A.merge_into_current(table.read(), spark.createDataFrame(early, schema)))
+    table.commit(A.merge_into_current(table.read(), spark.createDataFrame(late, schema)))
+    once = sorted(tuple(r) for r in A.visible_rows(table.read()).collect())
+    table.commit(A.merge_into_current(table.read(), spark.createDataFrame(early + late, schema)))
+    twice = sorted(tuple(r) for r in A.visible_rows(table.read()).collect())
+    assert once == twice == [(1, 2, t, "corrected", "J", "x", "gene_a b")]
