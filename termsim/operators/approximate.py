@@ -51,13 +51,23 @@ def similar_pairs(unit: DataFrame, threshold: float = 0.8, small_weight: float =
         F.count(F.lit(1)).alias("df"),
     )
     flagged = join_key_stats(unit, tails, "term", "df")
-    heads = flagged.where((F.col("u") >= small_weight) | (F.col("tail") > bound)).select("doc_id", "term", "u")
-    candidates = S.pair_sums(heads, F.lit(1.0)).select("term_a", "term_b")
-    left = candidates.join(unit.select(F.col("term").alias("term_a"), "doc_id", F.col("u").alias("u_a")), "term_a")
-    scored = left.join(
-        unit.select(F.col("term").alias("term_b"), "doc_id", F.col("u").alias("u_b")), ["term_b", "doc_id"]
+    heads = flagged.where((F.col("u") >= small_weight) | (F.col("tail") > bound)).select("doc_id", "term", "u", "df")
+    candidates = S.pair_sums(heads, F.lit(1.0), carry=["df"])
+    # Each candidate walks the shorter of its two posting lists and looks the
+    # other term up per document, so a term in very many documents costs its
+    # partners' list lengths, not its own, per candidate.
+    fewer_a = F.col("df_a") <= F.col("df_b")
+    routed = candidates.select(
+        "term_a",
+        "term_b",
+        F.when(fewer_a, F.col("term_a")).otherwise(F.col("term_b")).alias("_walk"),
+        F.when(fewer_a, F.col("term_b")).otherwise(F.col("term_a")).alias("_probe"),
     )
-    sums = scored.groupBy("term_a", "term_b").agg(F.sum(F.col("u_a") * F.col("u_b")).alias("similarity"))
+    walked = routed.join(unit.select(F.col("term").alias("_walk"), "doc_id", F.col("u").alias("u_walk")), "_walk")
+    scored = walked.join(
+        unit.select(F.col("term").alias("_probe"), "doc_id", F.col("u").alias("u_probe")), ["_probe", "doc_id"]
+    )
+    sums = scored.groupBy("term_a", "term_b").agg(F.sum(F.col("u_walk") * F.col("u_probe")).alias("similarity"))
     return sums.where(F.round("similarity", 12) >= threshold).select("term_a", "term_b", "similarity")
 
 
