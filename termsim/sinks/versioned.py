@@ -54,7 +54,12 @@ class VersionedTable:
         return self.spark.read.parquet(*paths) if paths else None
 
     def has_version(self, version: int) -> bool:
-        return any(c["version"] == version for c in self.commits())
+        """Whether `version` is committed; reads only that version's commit record."""
+        try:
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._commits_path}/{version:012d}").limit(1).collect()
+        except AnalysisException:
+            return False
+        return len(rows) == 1
 
     def commit(self, df: DataFrame, info: dict | None = None, version: int | None = None) -> int:
         """Write `df` as a version (the next one by default) and commit it; returns the version number.
