@@ -48,10 +48,12 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "po
 def sort_pairs(pairs: DataFrame, descending: bool = False) -> DataFrame:
     """Pairs with their position by similarity (ascending by default), ties by term_a, term_b.
 
-    Scores are ordered after rounding to 12 places: mathematically equal scores
-    computed in a different order differ in their last bits, and those must tie.
+    Scores are ordered by their first 13 significant digits: mathematically equal
+    scores computed in a different order differ in their last bits, and those
+    must tie, while small scores keep their order.
     """
-    score = rounded_score().desc() if descending else rounded_score().asc()
+    digits = F.format_string("%.12e", F.col("similarity")).cast("double")
+    score = digits.desc() if descending else digits.asc()
     ranked = with_positions(pairs, [score, F.col("term_a").asc(), F.col("term_b").asc()])
     return ranked.select("position", "term_a", "term_b", "similarity")
 

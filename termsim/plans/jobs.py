@@ -77,7 +77,7 @@ def corpus_term_similarity(
     new folder `output_path`. Returns the scored pairs (both orders).
     """
     P.quarantine_malformed_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
-    pairs = corpus_stages(lines, marker).pairs(W.COMPAT)
+    pairs = materialize(corpus_stages(lines, marker).pairs(W.COMPAT))
     sinks.write_pairs(pairs, output_path, style="tuple")
     return pairs
 
@@ -97,7 +97,7 @@ def cluster_term_similarity(
     P.quarantine_malformed_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
     stages = corpus_stages(lines, marker)
     sinks.write_term_vectors(V.term_vectors(stages.pruned_weights(W.COMPAT)), vectors_path)
-    pairs = stages.pairs(W.COMPAT)
+    pairs = materialize(stages.pairs(W.COMPAT))
     sinks.write_pairs(pairs, output_path, style="tuple")
     return pairs
 

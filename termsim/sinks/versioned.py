@@ -1,11 +1,11 @@
 """Tables published as numbered versions with an atomic commit record.
 
 A version's data is written to a fresh folder first; the version exists only
-once its commit record (a one-row JSON folder named after the version) has
-been written. Spark's output committer makes each folder appear whole, and
-writing into an existing folder fails, so two writers can never commit the
-same version. A run that stops before its commit leaves an unreferenced
-folder that readers never see; rerunning commits a new one.
+once a commit record (one row of JSON in a folder of the attempt's own) is
+complete. A run that stops at any point before that leaves folders without a
+readable record, which readers never see and later runs never touch. If two
+writers commit the same version, the record that comes first by name counts
+and the other writer fails.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "version BIGINT, data_path STRING, info STRING"
 
@@ -34,9 +35,10 @@ class VersionedTable:
         """Committed versions, oldest first (a few small metadata rows)."""
         try:
             records = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._commits_path}/*")
-            rows = records.orderBy("version").collect()
+            found = records.orderBy(F.col("version").desc(), F.col("data_path").desc()).collect()
         except AnalysisException:
             return []
+        rows = reversed({r["version"]: r for r in found}.values())
         return [{"version": r["version"], "data_path": r["data_path"], "info": json.loads(r["info"] or "{}")} for r in rows]
 
     def latest(self) -> dict | None:
@@ -56,7 +58,7 @@ class VersionedTable:
     def has_version(self, version: int) -> bool:
         """Whether `version` is committed; reads only that version's commit record."""
         try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._commits_path}/{version:012d}").limit(1).collect()
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._commits_path}/{version:012d}-*").limit(1).collect()
         except AnalysisException:
             return False
         return len(rows) == 1
@@ -70,8 +72,13 @@ class VersionedTable:
         if version is None:
             latest = self.latest()
             version = 1 if latest is None else latest["version"] + 1
-        data_path = f"{self.root}/data/{version:012d}-{uuid.uuid4().hex}"
+        if self.has_version(version):
+            raise ValueError(f"version {version} of {self.root} is already committed")
+        attempt = f"{version:012d}-{uuid.uuid4().hex}"
+        data_path = f"{self.root}/data/{attempt}"
         df.write.mode("errorifexists").parquet(data_path)
         record = self.spark.createDataFrame([(version, data_path, json.dumps(info or {}))], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self._commits_path}/{version:012d}")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self._commits_path}/{attempt}")
+        if data_path not in {c["data_path"] for c in self.commits()}:
+            raise ValueError(f"another writer committed version {version} of {self.root}")
         return version

@@ -215,11 +215,9 @@ def counted_mentions(feed: DataFrame, marker: str = P.DEFAULT_MARKER) -> tuple[D
     """(mention updates, too-late rows) of the abstract feed.
 
     A row counts when it has a revision time and a body and arrived at most
-    seven days after its revision time; exact repeats count once. Rows arrive
-    in ingestion order, so a row whose revision time is more than seven days
-    behind the latest revision time seen would be too late anyway: the
-    watermark drops state for such days without changing any count. Exact
-    repeats are found by a digest of the whole row, so the state holds no text.
+    seven days after its revision time; exact repeats count once. Only this rule
+    leaves rows out: files may be delivered weeks late, so there is no watermark.
+    Exact repeats are found by a digest of the whole row, so the state holds no text.
     """
     late = F.col("ingested_at") > F.col("updated_at") + F.expr(f"INTERVAL {MAX_LATENESS}")
     usable = F.col("updated_at").isNotNull() & F.col("body").isNotNull()
@@ -227,10 +225,8 @@ def counted_mentions(feed: DataFrame, marker: str = P.DEFAULT_MARKER) -> tuple[D
     row_digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in feed.columns])), 256)
     counted = (
         feed.where(usable & ~late)
-        .withColumn("_event_time", F.col("updated_at").cast("timestamp"))
         .withColumn("_row_digest", row_digest)
-        .withWatermark("_event_time", MAX_LATENESS)
-        .dropDuplicates(["_row_digest", "_event_time"])
+        .dropDuplicates(["_row_digest"])
     )
     body = T.breaks_to_spaces(F.col("body"), A.BODY_BREAKS)
     mentions = (
