@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from termsim.operators.skew import join_key_stats, materialize
 
 MOST_LABELLED = 20_000  # labelled documents used for fitting
-FEATURES = 1 << 17
+FEATURES = 1 << 16
 REGULARISATION = 0.0005
-_SURE = 1e-6
+_SURE = 1e-6  # probabilities stay this far from 0 and 1
 
 
 def _share(text: Column, pattern: str) -> Column:
@@ -53,21 +53,24 @@ def features(text: Column) -> Column:
     return F.get(F.transform(F.array(words), described), F.lit(0))
 
 
-def fit_classifier(labelled: DataFrame, text: str = "text", bad: str = "bad", most: int = MOST_LABELLED):
-    """A model of P(bad) from labelled texts, or None if the labels have fewer than two classes.
+def sampled_labels(labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
+    """``doc_id, bad`` of about `most` labelled documents at most: those with the smallest hashes of their id."""
+    known = labels.select("doc_id", "bad").where(F.col("bad").isNotNull() & F.col("doc_id").isNotNull())
+    share = int(min(1.0, most / max(known.count(), 1)) * 1_000_000)
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
 
-    At most about `most` rows are used: those with the smallest hashes of their text.
-    """
-    rows = labelled.where(F.col(bad).isNotNull()).select(F.col(text).alias("text"), F.col(bad).cast("double").alias("label"))
-    total = rows.count()
-    share = F.lit(int(min(1.0, most / max(total, 1)) * 1_000_000))
-    sample = rows.where(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1_000_000)) < share)
-    sample = materialize(sample.select("label", features(F.col("text")).alias("tokens")))
+
+def fit_classifier(docs: DataFrame, labels: DataFrame):
+    """A model of P(bad) from documents ``doc_id, text`` and sampled labels, or None without labels of both classes."""
+    # The sample is bounded, so it is sent to the texts rather than the texts to it.
+    labelled = docs.join(F.broadcast(labels), "doc_id")
+    sample = labelled.select(F.col("bad").cast("double").alias("label"), features(F.col("text")).alias("tokens"))
+    sample = materialize(sample).coalesce(8)
     if sample.select("label").distinct().count() < 2:
         return None
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
     regression = LogisticRegression(
-        maxIter=60, regParam=REGULARISATION, elasticNetParam=1.0, standardization=False, probabilityCol="p", aggregationDepth=2
+        maxIter=50, regParam=REGULARISATION, elasticNetParam=1.0, standardization=False, probabilityCol="p"
     )
     return Pipeline(stages=[tf, regression]).fit(sample)
 
@@ -128,8 +131,7 @@ def judge_documents(
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
         F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
     )
-    known = labels.select(F.col("doc_id").alias("_id"), "bad").where(F.col("bad").isNotNull())
-    model = fit_classifier(own.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_id")).select("text", "bad"))
+    model = fit_classifier(own.select("doc_id", "text"), sampled_labels(labels))
     if model is None:
         none = F.lit(0.0)
         return own.select(
