@@ -41,9 +41,8 @@ def with_following(rows: DataFrame, order: str, tie: str, values: dict[str, str]
     is_first: Column = F.array_contains(first_ids, F.col(order)) if starts else F.lit(True)
     places = F.when(is_first, F.array(own, guest)).otherwise(F.array(own))
     dealt = rows.withColumn("_place", F.explode(places))
-    following = Window.partitionBy("_place.block").orderBy(
-        F.col("_place.guest"), F.col(order).desc_nulls_last(), F.col(tie)
-    )
-    for name, column in values.items():
-        dealt = dealt.withColumn(name, F.lead(column).over(following))
-    return dealt.where(~F.col("_place.guest")).drop("_place")
+    dealt = dealt.withColumns({"_block": F.col("_place.block"), "_guest": F.col("_place.guest")}).drop("_place")
+    # All new columns share one window, so the rows are shuffled once.
+    following = Window.partitionBy("_block").orderBy("_guest", F.col(order).desc_nulls_last(), F.col(tie))
+    dealt = dealt.withColumns({name: F.lead(column).over(following) for name, column in values.items()})
+    return dealt.where(~F.col("_guest")).drop("_block", "_guest")
