@@ -204,6 +204,20 @@ def test_repeated_passages_stay_once(spark):
         assert texts[i] == docs[i][1].replace(passage[1:], "")
 
 
+def test_repeated_passages_without_full_stops_are_found_at_any_offset(spark):
+    passage = prose(600, 60).replace(".", "")
+    before = [prose(601 + i, n).replace(".", "") for i, n in enumerate((3, 10, 31))]
+    docs = [(i, f"{b} first{i} {passage} then{i} end") for i, b in enumerate(before)]
+    docs += [(5, "again " * 60), (6, f"Short start{chr(10)}{passage}")]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(docs, "doc_id int, text string"))
+    texts = {r.doc_id: r.text for r in found.collect()}
+    assert texts[0] == docs[0][1]
+    for i in (1, 2):
+        assert texts[i] == docs[i][1].replace(passage + " ", "")
+    assert texts[5] == "again " * 25  # the first occurrence stays where later ones overlap it
+    assert texts[6] == "Short start\n"
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     import corpus_pipeline
 
