@@ -1,7 +1,8 @@
 """Removing passages that repeat across documents, by runs of consecutive sentences.
 
-Every sentence starts a run: the shortest one with at least two sentences and
-`min_words` words. Runs are matched over the whole collection by their words;
+Every sentence starts a run and ends one: the shortest with at least two
+sentences and `min_words` words. Together they cover what all longer runs would,
+up to a passage's last sentence. They are matched over the collection by their words;
 the first occurrence (smallest document id, then position) stays, and sentences
 covered by any other occurrence are removed. In a sentence over
 `LONGEST_SENTENCE` words every word counts as a sentence, so a passage without
@@ -82,13 +83,17 @@ def text_marks(text: str, min_words: int = MIN_WORDS) -> np.ndarray:
 
 
 def runs(text: str, min_words: int = MIN_WORDS, marks: np.ndarray | None = None) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and hash of the run that each sentence starts; with `marks`, only of runs that begin with one of them."""
+    """Start, end and hash of the runs that each sentence starts and ends; with `marks`, only if they begin with one of them."""
     parts = [part for part in sentences(text) if part[2]]
     words = [word for part in parts for word in part[2]]
     places = np.cumsum([0, *(len(part[2]) for part in parts)])
-    order = np.arange(len(parts))
-    ends = np.maximum(np.searchsorted(places, places[:-1] + min_words), order + 2)
-    pairs = np.stack([order, ends], axis=1)[ends <= len(parts)]
+    order = np.arange(len(parts) + 1)
+    ends = np.maximum(np.searchsorted(places, places + min_words), order + 2)
+    starts = np.minimum(np.searchsorted(places, places - min_words, side="right") - 1, order - 2)
+    started = np.stack([order, ends], axis=1)[ends <= len(parts)]
+    ended = np.stack([starts, order], axis=1)[starts >= 0]
+    ended = ended[ends[ended[:, 0]] != ended[:, 1]]  # the others are there already
+    pairs = np.concatenate([started, ended])
     if marks is not None and len(pairs):
         pairs = pairs[np.isin(_marks(words, min_words)[1][places[pairs[:, 0]]], marks)]
     for (first, last), (start, end) in zip(pairs.tolist(), places[pairs].tolist(), strict=True):

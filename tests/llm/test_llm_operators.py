@@ -218,6 +218,36 @@ def test_repeated_passages_without_full_stops_are_found_at_any_offset(spark):
     assert texts[6] == "Short start\n"
 
 
+def test_short_last_sentences_of_a_repeated_passage_are_removed(spark):
+    passage = "".join(prose(700 + i, n).replace(".", "") + ". " for i, n in enumerate((12, 14, 9, 3, 2)))
+    docs = [(i, f"Opening {i}. {passage}Closing {i}. {prose(710 + i, 40)}") for i in range(3)]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(docs, "doc_id int, text string"))
+    texts = {r.doc_id: r.text for r in found.collect()}
+    assert texts == {i: t if i == 0 else t.replace(passage, "") for i, t in docs}
+
+
+def test_shortest_runs_cover_what_all_runs_cover():
+    for seed in range(30):
+        draw = random.Random(seed)
+        pool = [prose(800 + i, draw.randint(1, 30)).replace(".", "") + ". " for i in range(12)]
+        shared = "".join(draw.choices(pool, k=8))
+        first, other = (prose(i + 2 * seed, 9) + ". " + shared + prose(i + 2 * seed + 90, 30) for i in range(2))
+
+        def every(text):
+            parts = [p for p in repeated_passages.sentences(text) if p[2]]
+            for i in range(len(parts)):
+                for j in range(i + 2, len(parts) + 1):
+                    words = [w for p in parts[i:j] for w in p[2]]
+                    if len(words) >= 25:
+                        yield parts[i][0], parts[j - 1][1], " ".join(words)
+
+        def covered(runs):
+            known = {run[2] for run in runs(first)}
+            return {at for start, end, run in runs(other) if run in known for at in range(start, end)}
+
+        assert covered(repeated_passages.runs) == covered(every)
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     import corpus_pipeline
 
