@@ -2,21 +2,24 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern and checked (value ranges, Luhn digit, length). Then the collection
-tells which words reveal one of these values: a word that stands next to the
-same value in several different contexts, while few other documents have it.
-The disclosure of value e by word t is log2(P(e | t) / P(e)) bits, over
-documents. Words above the threshold are replaced wherever they occur.
+tells which words reveal one of these values: a word that several documents
+have together with the same value, anywhere in their texts, while few other
+documents have it. The disclosure of value e by word t is
+log2(P(e | t) / P(e)) bits, over documents; every row is one document. Words
+above the threshold are replaced wherever they occur.
 
 Null texts count as empty. Spans are in code points, the end is exclusive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsim.llm.tables import broadcast_if_small
-from termsim.operators.skew import materialize
+from termsim.operators.skew import join_key_stats, materialize
 
 # Written so that a failed attempt is never repeated from inside the same run of characters;
 # the matches are those of the plain patterns, such as [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+ for e-mail.
@@ -27,11 +30,9 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 TERM = "term"
-CONTEXT_WORDS = 3
-MIN_CONTEXTS = 3
+MIN_DOCUMENTS = 3
 MIN_POSTERIOR = 0.5
 MIN_BITS = 8.0
-_CONTEXT_CHARS = 60
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 _BYTE = r"^0*([0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
 
@@ -82,41 +83,36 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0))
 
 
-def _contexts(docs: DataFrame, text: str) -> DataFrame:
-    """``value, context, word`` for the words next to each personal value; context is a hash of all of them."""
-    def around(span: Column) -> Column:
-        first = F.greatest(span["start"] - _CONTEXT_CHARS, F.lit(0))
-        before = _words(F.substring(F.col(text), first + 1, span["start"] - first))
-        after = _words(F.substring(F.col(text), span["end"] + 1, F.lit(_CONTEXT_CHARS)))
-        near = F.concat(
-            F.reverse(F.slice(F.reverse(before), F.lit(1), F.lit(CONTEXT_WORDS))),
-            F.slice(after, F.lit(1), F.lit(CONTEXT_WORDS)),
-        )
-        return F.struct(F.concat_ws(":", span["kind"], F.lower(span["value"])).alias("value"), near.alias("words"))
-
-    found = docs.select(F.inline_outer(F.transform(personal_spans(F.col(text)), around)))
-    found = materialize(found.where(F.col("value").isNotNull()))
-    return found.select("value", F.xxhash64("words").alias("context"), F.explode("words").alias("word"))
+def _shared_documents(docs: DataFrame, text: str, total: int) -> DataFrame:
+    """``value, with_value, word, both``: documents with a personal value, and those of them that have a word beside it."""
+    # The row number also keeps the filter from searching every text a second time.
+    found = docs.select(F.monotonically_increasing_id().alias("row"), text, personal_spans(F.col(text)).alias("spans"))
+    found = found.where(F.size("spans") > 0)
+    names = F.transform("spans", lambda span: F.concat_ws(":", span["kind"], F.lower(span["value"])))
+    rest = _replaced(F.col(text), F.col("spans"), lambda span: F.lit(" "))
+    held = materialize(found.select("row", F.array_distinct(names).alias("values"), F.array_distinct(_words(rest)).alias("words")))
+    values = held.select("row", F.explode("values").alias("value"))
+    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
+    # As P(e | t) is at most 1, no word gives MIN_BITS on a value that more documents have.
+    counts = materialize(counts.where(F.col("with_value").between(MIN_DOCUMENTS, total / 2**MIN_BITS)))
+    shared = materialize(join_key_stats(values, counts, "value", "with_value"))
+    pairs = held.select("row", "words").join(broadcast_if_small(shared), "row")
+    pairs = pairs.select("value", "with_value", F.explode("words").alias("word"))
+    both = pairs.groupBy("value", "with_value", "word").agg(F.count(F.lit(1)).alias("both"))
+    return both.where(F.col("both") >= MIN_DOCUMENTS)
 
 
 def revealing_words(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``doc_id, word`` for every occurrence in a document of a word that reveals some personal value."""
-    contexts = _contexts(docs, text)
-    beside = contexts.distinct().groupBy("word", "value").agg(F.count(F.lit(1)).alias("contexts"))
-    beside = materialize(beside.where(F.col("contexts") >= MIN_CONTEXTS))
+    total = docs.count()
+    beside = materialize(_shared_documents(docs, text, total))
     candidates = materialize(beside.select("word").distinct())
     words = docs.select(F.col(doc_id).alias("doc_id"), F.explode_outer(F.array_distinct(_words(F.col(text)))).alias("word"))
-    holding = materialize(words.join(broadcast_if_small(candidates), "word"))
-    total = docs.count()
-    documents = holding.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
-    values = beside.groupBy("value").agg(F.max("contexts").alias("with_value"))
-    posterior = F.col("contexts") / F.greatest("documents", "contexts")
-    bits = F.log2(posterior * F.lit(float(max(total, 1))) / F.col("with_value"))
-    revealing = (
-        beside.join(documents, "word").join(values, "value")
-        .where((posterior >= MIN_POSTERIOR) & (bits >= MIN_BITS)).select("word").distinct()
-    )
-    return holding.join(broadcast_if_small(materialize(revealing)), "word").select("doc_id", "word")
+    documents = words.join(broadcast_if_small(candidates), "word").groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    posterior = F.col("both") / F.col("documents")
+    bits = F.log2(posterior * F.lit(float(total)) / F.col("with_value"))
+    revealing = beside.join(documents, "word").where((posterior >= MIN_POSTERIOR) & (bits >= MIN_BITS)).select("word").distinct()
+    return words.join(broadcast_if_small(materialize(revealing)), "word")
 
 
 def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -130,18 +126,22 @@ def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     return joined.withColumn("spans", F.concat(personal_spans(F.col(text)), words)).select(*docs.columns, "spans")
 
 
-def sanitised(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in brackets; overlapping spans become one, named by the first."""
+def _replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """The text with a label in place of every span; overlapping spans become one, labelled by the first."""
     by_place = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def replace(state: Column, span: Column) -> Column:
         before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        added = F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(before, label))).otherwise(state["parts"])
+        added = F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(before, label(span)))).otherwise(state["parts"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), added.alias("parts"))
 
     def finish(state: Column) -> Column:
         return F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
 
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(by_place, start, replace, finish))
+
+
+def sanitised(text: Column, spans: Column) -> Column:
+    """The text with every span replaced by its kind in brackets; overlapping spans become one, named by the first."""
+    return _replaced(text, spans, lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))

@@ -194,6 +194,15 @@ def test_words_that_reveal_a_person_are_replaced(spark):
     assert [(s.kind, s.start, s.end) for s in found.spans] == [("term", 4, 12)]
 
 
+def test_names_far_from_an_address_and_repeated_signatures_are_replaced(spark):
+    # Made-up names and addresses: one name opens letters that end with the address, the other is in a fixed signature.
+    rows = [(i, f"Zorblatt {prose(i, 60)} zb@mail.example") for i in range(4)]
+    rows += [(i, f"{prose(i, 30)}\nregards from your friend Quixnar qx@mail.example") for i in range(10, 15)]
+    rows += [(i, prose(i, 12) + " regards from your friend") for i in range(100, 2400)] + [(50, "ask zorblatt or quixnar now")]
+    found = private_data.find_private_data(spark.createDataFrame(rows, "doc_id int, text string")).where("doc_id = 50").first()
+    assert sorted((s.kind, s.start, s.end) for s in found.spans) == [("term", 4, 12), ("term", 16, 23)]
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "\n" + ". ".join(prose(500 + i, 12).replace(".", "") for i in range(5)) + ".\n"
     docs = [(i, prose(i, 30) + "." + passage + prose(i + 70, 30)) for i in range(4)] + [(9, prose(9, 90)), (10, None), (11, "")]
