@@ -3,7 +3,10 @@
 1. Every page is split into blocks of text. Blocks in menus, headers, footers,
    sidebars, notices, adverts, forms and comments are left out, by element and
    by the words of their class, id and role. The deepest container that holds
-   most of the remaining text, links counting little, gets the page's vote.
+   most of the remaining text, links counting little, shows where the main text
+   is. The article or main element around it gets the page's vote, or else the
+   largest container around it that adds no lists of links, so that titles and
+   leads beside the body stay.
 2. Votes are counted by host and container path. A path names elements with
    their classes, without digits, so that pages of one template agree.
 3. Every page is read again: its text is that of the containers on the host's
@@ -125,17 +128,33 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         yield done
 
 
+def _whole(path: tuple[str, ...], found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
+    """The container on a path that has all content around the path's end."""
+    mains = [depth for depth, name in enumerate(path, 1) if name.split(".")[0] in _MAIN]
+    top = mains[0] if mains else 1
+    best = depth = mains[-1] if mains else len(path)
+    while depth > top:
+        added = [block for block in found if block[0][: depth - 1] == path[: depth - 1] and block[0][:depth] != path[:depth]]
+        if any(2 * linked >= len(text) for _, text, linked in added):
+            break
+        depth -= 1
+        if added:
+            best = depth
+    return path[:best]
+
+
 def best_container(page: str) -> str:
-    """Path of the deepest container with most of the page's text, or '' for a page without text."""
+    """Path of the container with the page's main text, or '' for a page without text."""
     held: Counter[tuple[str, ...]] = Counter()
     total = 0
-    for path, text, linked in blocks(page):
+    found = list(blocks(page))
+    for path, text, linked in found:
         worth = max(0, len(text) - 2 * linked)
         total += worth
         for depth in range(1, len(path) + 1):
             held[path[:depth]] += worth
     chosen = [path for path, worth in held.items() if total and worth >= MIN_SHARE * total]
-    return "/".join(max(chosen, key=len, default=()))
+    return "/".join(_whole(max(chosen, key=len, default=()), found))
 
 
 def main_text(page: str, paths: list[str]) -> str:

@@ -122,6 +122,17 @@ def test_page_text_follows_the_path_its_host_agrees_on(spark):
     assert (found[5], found[6], found[7], found[8]) == ("Only text <3", "", "", "Cut off")
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+def test_titles_and_leads_beside_the_body_stay(outer):
+    # A made-up page whose article has a container of its own for the body.
+    body = prose(40, 200)
+    page = (
+        f"<body><div><ul><li><a href='/'>Home</a></ul></div><{outer} class=story><h1>Title</h1><p>Lead</p>"
+        f"<div class=body><p>{body}</p></div></{outer}></body>"
+    )
+    assert page_text.main_text(page, [page_text.best_container(page)]) == f"Title\nLead\n{body}"
+
+
 def test_licences_stand_where_the_phrases_stand(spark):
     texts = ["Under the MIT License, or the GNU General Public License.", "mit. License CC-BY", "license mit", None, "Apache"]
     found = licences.scan_licences(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n_id int, text string"))
