@@ -2,7 +2,8 @@
 
 1. Every page is split into blocks of text. Blocks in menus, headers, footers,
    sidebars, notices, adverts, forms and comments are left out, by element and
-   by the words of their class, id and role. The deepest container that holds
+   by their class, id and role, but not elements around the main text, whose
+   classes often name what the page has. The deepest container that holds
    most of the remaining text, links counting little, shows where the main text
    is. The article or main element around it gets the page's vote, or else the
    largest container around it that adds no lists of links, so that titles and
@@ -22,6 +23,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,27 +49,73 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
 )
-_SKIPPED = frozenset("head nav footer aside form button select dialog menu object video audio canvas".split())
+_SKIPPED = frozenset("head button select dialog menu object video audio canvas".split())
+_SKIPPED_PARTS = frozenset("nav footer aside".split())  # unless the article is inside
 _SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr menu modal nav navbar navigation newsletter notice notices popup promo promotion related replies "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo".split()
 )
+_DISCUSSION = frozenset("comment comments disqus replies respond".split())
+_STATES = frozenset("has have no not with without is hide show".split())  # has-sidebar tells of the page, not of the element
 _MAIN = frozenset(("article", "main"))
 # A start tag ends an open element of its own kind, as their end tags may be left out.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SCOPE = frozenset("ul ol dl table div section article main body blockquote".split())
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+@dataclass
+class _Doubtful:
+    """An element that is left out unless it turns out to be around the main text."""
+
+    sure: bool  # its own name says what it is, so holding most of the text does not save it
+    discussion: bool
+    text: int = 0
+    articles: int = 0
+
+
+def _doubtful(tag: str, named: dict[str, str], inside_main: bool) -> _Doubtful | None:
+    tokens = {token for value in named.values() for token in value.lower().split()}
+    words = {word for token in tokens if (parts := _WORDS.findall(token)) and parts[0] not in _STATES for word in parts}
+    names = _SKIPPED_NAMES if inside_main else _SKIPPED_NAMES | {"header"}
+    sure = tag in _SKIPPED_PARTS or bool(tokens & names) or (tag == "header" and not inside_main)
+    if sure or tag == "form" or words & names:
+        return _Doubtful(sure, bool(tokens & _DISCUSSION))
+    return None
+
+
+def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Path of containers, text and number of characters in links of every block that may be content."""
-    stack: list[tuple[str, str | None, bool]] = []  # tag, container name, skipped
+    found = list(_all_blocks(page))
+    total = articles = 0
+    for _, text, linked, around, outside in found:
+        worth = max(0, len(text) - 2 * linked)
+        total += worth
+        for element in around:
+            element.text += worth
+        if outside is not None and not any(element.discussion for element in outside):
+            articles += worth
+            for element in outside:
+                element.articles += worth
+
+    def left_out(element: _Doubtful) -> bool:
+        has_article = 2 * element.articles > articles
+        return element.discussion or not (has_article or (not element.sure and 2 * element.text > total))
+
+    return [(path, text, linked) for path, text, linked, around, _ in found if not any(map(left_out, around))]
+
+
+def _all_blocks(page: str) -> Iterator[tuple]:
+    """Path, text and linked characters of every block, the doubtful elements around it, and those around its article."""
+    # Tag, container name, skipped, doubtful elements around the text, and around the article or main element.
+    stack: list[tuple[str, str | None, bool, tuple[_Doubtful, ...], tuple[_Doubtful, ...] | None]] = []
     parts: list[str] = []
     linked = position = 0
 
-    def block() -> tuple[tuple[str, ...], str, int] | None:
+    def block() -> tuple | None:
         text = " ".join("".join(parts).split())
-        return (tuple(name for _, name, _ in stack if name), text, linked) if text else None
+        around, outside = stack[-1][3:] if stack else ((), None)
+        return (tuple(name for _, name, *_ in stack if name), text, linked, around, outside) if text else None
 
     end = len(page)
     while position < end:
@@ -76,7 +124,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         if stop > position and not (stack and stack[-1][2]):
             text = html.unescape(page[position:stop])
             parts.append(text)
-            if any(tag == "a" for tag, _, _ in stack):
+            if any(tag == "a" for tag, *_ in stack):
                 linked += len(text)
         if not found:
             break
@@ -112,18 +160,19 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 if stack[i][0] in _SCOPE:
                     break
         named = {k.lower(): a or b or c for k, a, b, c in _NAMED.findall(found["attributes"])}
-        words = {w for value in named.values() for w in _WORDS.findall(value.lower())}
-        inside_main = any(open_tag in _MAIN for open_tag, _, _ in stack)
-        skipped = bool(
-            (stack and stack[-1][2])
-            or tag in _SKIPPED
-            or (words & _SKIPPED_NAMES and tag not in ("html", "body"))
-            or (not inside_main and (tag == "header" or "header" in words) and tag not in ("html", "body"))
-        )
+        skipped, around, outside = stack[-1][2:] if stack else (False, (), None)
+        skipped = skipped or tag in _SKIPPED
+        if tag in _MAIN:
+            outside = around
+        if tag not in ("html", "body") and (doubt := _doubtful(tag, named, outside is not None)):
+            if tag in _INLINE:
+                skipped = True
+            else:
+                around = (*around, doubt)
         container = None
         if tag not in _INLINE and tag not in ("p", "li", "td", "th", "tr", "h1", "h2", "h3", "h4", "h5", "h6"):
             container = ".".join([tag, *_WORDS.findall(named.get("class", "").lower())])
-        stack.append((tag, container, skipped))
+        stack.append((tag, container, skipped, around, outside))
     if (done := block()) is not None:
         yield done
 
@@ -147,7 +196,7 @@ def best_container(page: str) -> str:
     """Path of the container with the page's main text, or '' for a page without text."""
     held: Counter[tuple[str, ...]] = Counter()
     total = 0
-    found = list(blocks(page))
+    found = blocks(page)
     for path, text, linked in found:
         worth = max(0, len(text) - 2 * linked)
         total += worth

@@ -133,6 +133,18 @@ def test_titles_and_leads_beside_the_body_stay(outer):
     assert page_text.main_text(page, [page_text.best_container(page)]) == f"Title\nLead\n{body}"
 
 
+@pytest.mark.parametrize(("wrapper", "inner"), [
+    ("has-sidebar", "div"), ("no-comments", "div"), ("with-nav", "article"), ("layout sidebar-right", "div"), ("widget", "article")
+])
+def test_wrappers_named_after_what_the_page_has_are_kept(wrapper, inner):
+    # A made-up page inside one wrapper.
+    page = (
+        f"<body><div class='{wrapper}'><nav><p>Menu</p></nav><{inner}><h1>Title</h1><p>{prose(41, 90)}</p></{inner}>"
+        "<div class='main-menu'><p>More</p></div><div id=comments><article><p>Nice</p></article></div></div></body>"
+    )
+    assert page_text.main_text(page, [page_text.best_container(page)]) == f"Title\n{prose(41, 90)}"
+
+
 def test_licences_stand_where_the_phrases_stand(spark):
     texts = ["Under the MIT License, or the GNU General Public License.", "mit. License CC-BY", "license mit", None, "Apache"]
     found = licences.scan_licences(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n_id int, text string"))
