@@ -194,9 +194,12 @@ def _whole(path: tuple[str, ...], found: list[tuple[tuple[str, ...], str, int]])
 
 def best_container(page: str) -> str:
     """Path of the container with the page's main text, or '' for a page without text."""
+    return _best_of(blocks(page))
+
+
+def _best_of(found: list[tuple[tuple[str, ...], str, int]]) -> str:
     held: Counter[tuple[str, ...]] = Counter()
     total = 0
-    found = blocks(page)
     for path, text, linked in found:
         worth = max(0, len(text) - 2 * linked)
         total += worth
@@ -208,12 +211,13 @@ def best_container(page: str) -> str:
 
 def main_text(page: str, paths: list[str]) -> str:
     """Blocks inside the first of the paths that the page has, else inside its own best container, one a line."""
-    found = [("/".join(path) + "/", text) for path, text, _ in blocks(page)]
-    for path in [*paths, best_container(page)]:
-        inside = [text for own, text in found if own.startswith(path + "/")]
-        if inside:
+    every = blocks(page)
+    found = [("/".join(path) + "/", text) for path, text, _ in every]
+    for path in paths:
+        if inside := [text for own, text in found if own.startswith(path + "/")]:
             return "\n".join(inside)
-    return "\n".join(text for _, text in found)
+    best = _best_of(every) + "/"
+    return "\n".join([text for own, text in found if own.startswith(best)] or [text for _, text in found])
 
 
 @F.pandas_udf(StringType())
