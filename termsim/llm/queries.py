@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from termsim.llm import (
     byte_bpe,
     decontamination,
+    hard_negatives,
+    language,
     licences,
     page_text,
+    phrases,
     private_data,
     quality,
     repeated_passages,
@@ -163,3 +166,25 @@ def private_data_spans(spark: SparkSession, tables: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the passages that an earlier document has, and the removed spans."""
     return repeated_passages.remove_repeated_passages(_read(spark, tables, "documents"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document; profiles are learned from four fifths of the documents, the rest is held out."""
+    docs = _read(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    profiles = language.learn_profiles(docs.where(~held_out))
+    predicted = docs.select("doc_id", held_out.alias("held_out"), language.predicted_language(F.col("text"), profiles).alias("p"))
+    return predicted.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, against all vectors; every seventh label is moved on, as noise."""
+    vectors = _read(spark, tables, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def language_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of each language."""
+    docs = _read(spark, tables, "documents")
+    return phrases.mine_phrases(docs).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
