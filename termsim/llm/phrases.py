@@ -25,6 +25,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,13 +36,13 @@ LONGEST = 3
 LEAST = 10  # occurrences of a phrase
 COVERED_PERCENT = 50  # a phrase is dropped if a longer one holds this share of its occurrences
 BEST = 2_000  # phrases of each language
-PHRASES_PER_TRIE = 500_000
+PHRASES_PER_TRIE = 250_000
 BUCKET_BITS = 27  # a bitmap of buckets has 16 MB
 NO_LANGUAGE = "und"
 
 _TOKENS = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
-_BLOCK_TOKENS = 2_000_000
+_BLOCK_TOKENS = 1_000_000
 _DIGIT_BITS = 8
 
 
@@ -71,8 +72,8 @@ def _number_words(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         empty = [None] * (len(words) - 1)
         return pa.RecordBatch.from_pydict(
             {
-                "places": [places.tobytes(), *empty],
-                "hashes": [np.array(hashes, np.int64).tobytes(), *empty],
+                "places": [zstandard.compress(places, 1), *empty],
+                "hashes": [zstandard.compress(np.array(hashes, np.int64), 1), *empty],
                 "lang": [None, *(l for l, _ in words[1:])],
                 "word": [None, *(w.decode() for _, w in words[1:])],
                 "hash": [None, *hashes[1:]],
@@ -104,7 +105,7 @@ def _read_texts(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFr
     for seed in count():
         folder = work_folder(spark, "phrase-blocks")
         schema = "places binary, hashes binary, lang string, word string, hash long, n long"
-        docs.mapInArrow(_number_words(seed), schema).write.option("compression", "zstd").parquet(folder)
+        docs.mapInArrow(_number_words(seed), schema).write.parquet(folder)
         stored = spark.read.parquet(folder)
         words = stored.where("hash is not null").groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
         words = materialize(words)
@@ -137,7 +138,8 @@ def _passing(places: np.ndarray, hashes: np.ndarray, bitmaps: list[np.ndarray])
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         for places, hashes in zip(batch["places"], batch["hashes"], strict=True):
-            yield np.frombuffer(places.as_buffer(), np.int32), np.frombuffer(hashes.as_buffer(), np.int64)
+            unpacked = (zstandard.decompress(packed.as_buffer()) for packed in (places, hashes))
+            yield np.frombuffer(next(unpacked), np.int32), np.frombuffer(next(unpacked), np.int64)
 
 
 def _frequent_buckets(spark: SparkSession, blocks: DataFrame, bitmaps: list, least: int) -> np.ndarray:
