@@ -29,6 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termsim.operators.ranking import with_positions
 from termsim.operators.skew import materialize
 from termsim.session import work_folder
 
@@ -227,19 +228,29 @@ class PhraseTrie:
         """Numbers of the phrases at all places of a block, for one length after the other."""
         number = np.searchsorted(self.words, hashes)
         known = (number < len(self.words)) & (self.words[np.minimum(number, len(self.words) - 1)] == hashes)
-        at, states = np.arange(len(places)), np.zeros(len(places), np.int32)
+        # After one word, the state depends on the word alone.
+        one, after = self._moved(np.flatnonzero(known), np.zeros(known.sum(), np.int32), number[known])
+        first = np.full(len(hashes), -1, np.int32)
+        first[one] = after
+        states = first[places]
+        at = np.flatnonzero(states >= 0)
+        states = states[at]
         while len(at):
+            at = at + 1
             inside = at < len(places)
             inside[inside] = known[places[at[inside]]]
             at, states = at[inside], states[inside]
-            spelled = number[places[at]]
-            for symbol in range(self.symbols - 1, -1, -1):
-                moved = self.base[states] + ((spelled >> (_DIGIT_BITS * symbol)) & 255)
-                fits = self.check[moved] == states
-                at, states, spelled = at[fits], moved[fits], spelled[fits]
+            at, states = self._moved(at, states, number[places[at]])
             accepted = self.accepts[states]
             yield accepted[accepted >= 0]
-            at = at + 1
+
+    def _moved(self, at: np.ndarray, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places whose states go on with the given words, and the new states."""
+        for symbol in range(self.symbols - 1, -1, -1):
+            moved = self.base[states] + ((words >> (_DIGIT_BITS * symbol)) & 255)
+            fits = self.check[moved] == states
+            at, states, words = at[fits], moved[fits], words[fits]
+        return at, states
 
 
 def _placed(parents: np.ndarray, labels: np.ndarray, nodes: int) -> tuple[np.ndarray, int]:
@@ -276,8 +287,8 @@ def _counted(spark: SparkSession, blocks: DataFrame, candidates: DataFrame) -> D
     tries = -(-candidates.count() // PHRASES_PER_TRIE)
     counted = None
     for part in range(tries):
-        rows = candidates.where(F.pmod(F.xxhash64("words"), F.lit(tries)) == part)
-        own = rows.toArrow()
+        first = part * PHRASES_PER_TRIE
+        own = candidates.where(F.col("number").between(first + 1, first + PHRASES_PER_TRIE)).toArrow()
         trie = PhraseTrie.of(own["words"].to_numpy())
         numbers = own["number"].to_numpy()
         shared = spark.sparkContext.broadcast((trie, numbers))
@@ -324,7 +335,8 @@ def mine_phrases(
     bitmaps: list = []
     for _ in range(2, longest + 1):
         bitmaps.append(spark.sparkContext.broadcast(_frequent_buckets(spark, blocks, bitmaps, least)))
-    candidates = materialize(_candidates(blocks, bitmaps).withColumn("number", F.monotonically_increasing_id()))
+    # In order of words, so that a trie is asked about few first words.
+    candidates = with_positions(_candidates(blocks, bitmaps), ["words"], "number")
     counted = materialize(_counted(spark, blocks, candidates).where(F.col("a") >= least))
     for bitmap in bitmaps:
         bitmap.destroy()
