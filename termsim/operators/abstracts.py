@@ -2,7 +2,7 @@
 
 For each article the winning row is the one with the highest revision, then
 the latest ingestion time, then the greatest body (null bodies lose); rows
-still tied are decided by update time, status, journal and title, nulls
+still tied are decided by update time, status, journal and title as stored, nulls
 losing, so the choice never depends on arrival order. The
 winner is found with one ``max`` over a struct whose fields are in that
 order, a partial aggregation: arrival order never matters, a repeated delivery
@@ -28,13 +28,8 @@ def normalised_status(status: Column) -> Column:
 
 
 def latest_revisions(feed: DataFrame) -> DataFrame:
-    """One row per doc_id: the winning revision, status normalised, retracted rows kept."""
-    winner = F.max(
-        F.struct(
-            "revision", "ingested_at", "body", "updated_at", normalised_status(F.col("status")).alias("status"),
-            "journal", "title",
-        )
-    )
+    """One row per doc_id: the winning revision with its status as stored, retracted rows kept."""
+    winner = F.max(F.struct("revision", "ingested_at", "body", "updated_at", "status", "journal", "title"))
     return feed.groupBy("doc_id").agg(winner.alias("w")).select(
         "doc_id", "w.revision", "w.ingested_at", "w.updated_at", "w.status", "w.journal", "w.title", "w.body"
     )
@@ -42,8 +37,7 @@ def latest_revisions(feed: DataFrame) -> DataFrame:
 
 def current_abstracts(feed: DataFrame) -> DataFrame:
     """The current table: latest revision per article, articles retracted at their latest revision removed."""
-    latest = latest_revisions(feed)
-    return latest.where(F.col("status").isNull() | (F.col("status") != RETRACTED)).select(*CURRENT_COLUMNS)
+    return visible_rows(latest_revisions(feed))
 
 
 def merge_into_current(state: DataFrame | None, feed: DataFrame) -> DataFrame:
@@ -62,7 +56,8 @@ def merge_into_current(state: DataFrame | None, feed: DataFrame) -> DataFrame:
 
 
 def visible_rows(state: DataFrame) -> DataFrame:
-    """The current table from a merge state: retracted articles hidden."""
+    """The current table from a merge state: retracted articles hidden, status normalised."""
+    state = state.withColumn("status", normalised_status(F.col("status")))
     return state.where(F.col("status").isNull() | (F.col("status") != RETRACTED)).select(*CURRENT_COLUMNS)
 
 

@@ -82,3 +82,16 @@ def approximate_vocabulary_size(doc_terms: DataFrame, relative_error: float = 0.
     return doc_terms.select(F.explode("terms").alias("term")).agg(
         F.approx_count_distinct("term", relative_error).cast("double").alias("n_terms_estimate")
     )
+
+
+def score_changes(previous: DataFrame, current: DataFrame, least_change: float = 1e-6) -> DataFrame:
+    """Unordered pairs whose score differs by more than `least_change` between two results.
+
+    A pair without a row in a result has the score 0 there, so pairs that appeared or vanished are listed too.
+    """
+    keys = ["term_a", "term_b"]
+    before = previous.where("term_a < term_b").select(*keys, F.col("similarity").alias("previous_similarity"))
+    after = current.where("term_a < term_b").select(*keys, F.col("similarity").alias("current_similarity"))
+    both = before.join(after, keys, "full").na.fill(0.0, ["previous_similarity", "current_similarity"])
+    change = F.col("current_similarity") - F.col("previous_similarity")
+    return both.withColumn("change", change).where(F.abs("change") > least_change)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from termsim.functions import format as fmt
 from termsim.operators.skew import materialize
 
+_SMALLEST = 1e-290  # scores below this are not told apart by sort_pairs
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -48,11 +49,13 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "po
 def sort_pairs(pairs: DataFrame, descending: bool = False) -> DataFrame:
     """Pairs with their position by similarity (ascending by default), ties by term_a, term_b.
 
-    Scores are ordered by their first 13 significant digits: mathematically equal
+    Scores are ordered by their first 40 binary digits: mathematically equal
     scores computed in a different order differ in their last bits, and those
     must tie, while small scores keep their order.
     """
-    digits = F.format_string("%.12e", F.col("similarity")).cast("double")
+    size = F.greatest(F.abs("similarity"), F.lit(_SMALLEST))
+    scale = F.pow(F.lit(2.0), F.lit(40) - F.floor(F.log2(size)))
+    digits = F.rint(F.col("similarity") * scale) / scale
     score = digits.desc() if descending else digits.asc()
     ranked = with_positions(pairs, [score, F.col("term_a").asc(), F.col("term_b").asc()])
     return ranked.select("position", "term_a", "term_b", "similarity")
@@ -87,6 +90,13 @@ def top_related_terms(pairs: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def document_keywords(weights: DataFrame, k: int = 5) -> DataFrame:
+    """Each document's k terms with the highest weights above 0, compared after rounding, ties by term."""
+    order = Window.partitionBy("doc_id").orderBy(F.round("weight", 12).desc(), F.col("term").asc())
+    ranked = weights.where(F.col("weight") > 0).withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("doc_id", "rank", "term", "weight")
+
+
 def top_pairs(pairs: DataFrame, k: int = 100) -> DataFrame:
     """The k best unordered pairs (term_a < term_b) by rounded similarity, ties by terms.
 

@@ -49,7 +49,7 @@ def _with_widths(postings: DataFrame, by: Sequence[str]) -> DataFrame:
     return join_key_stats(postings, widths, "doc_id", "_width")
 
 
-def pair_sums(
+def paired_postings(
     postings: DataFrame,
     value: Column | str,
     width: str | None = None,
@@ -57,13 +57,13 @@ def pair_sums(
     by: Sequence[str] = (),
     cell_terms: int = DEFAULT_CELL_TERMS,
 ) -> DataFrame:
-    """``Σ_d value_a · value_b`` for every pair of terms sharing a document, term_a < term_b.
+    """A row for every two terms of every document, term_a < term_b, with the values of both postings.
 
     `postings` has one row per (document, term). `width` names a column giving
     an upper bound of the document's number of postings; it is computed when
     absent. Columns in `carry` are per-term attributes, returned as
-    ``<name>_a`` and ``<name>_b``. The result has ``*by, term_a, term_b,
-    *carried, total, n_shared``.
+    ``<name>_a`` and ``<name>_b``. The result has ``*by, doc_id, term_a, term_b,
+    *carried, _value_a, _value_b``.
     """
     value = F.col(value) if isinstance(value, str) else value
     if width is None:
@@ -89,7 +89,23 @@ def pair_sums(
 
     left = side("a", "_cell_a", "_cell_b")
     right = side("b", "_cell_b", "_cell_a")
-    joined = left.join(right, [*by, "doc_id", "_cell_a", "_cell_b"]).where(F.col("term_a") < F.col("term_b"))
+    return left.join(right, [*by, "doc_id", "_cell_a", "_cell_b"]).where(F.col("term_a") < F.col("term_b"))
+
+
+def pair_sums(
+    postings: DataFrame,
+    value: Column | str,
+    width: str | None = None,
+    carry: Sequence[str] = (),
+    by: Sequence[str] = (),
+    cell_terms: int = DEFAULT_CELL_TERMS,
+) -> DataFrame:
+    """``Σ_d value_a · value_b`` for every pair of terms sharing a document, term_a < term_b.
+
+    Arguments are those of `paired_postings`. The result has ``*by, term_a,
+    term_b, *carried, total, n_shared``.
+    """
+    joined = paired_postings(postings, value, width, carry, by, cell_terms)
     carried = [f"{c}_{s}" for c in carry for s in ("a", "b")]
     return joined.groupBy(*by, "term_a", "term_b", *carried).agg(
         F.sum(F.col("_value_a") * F.col("_value_b")).alias("total"),
@@ -182,6 +198,44 @@ def score_term_pairs(
     return mirror_pairs(scored, ["similarity"], corpus.by)
 
 
+def products_of_pairs(pairs: DataFrame, unit: DataFrame) -> DataFrame:
+    """``term_a, term_b, doc_id, product`` for the given pairs alone, a row for every document that two terms share.
+
+    `pairs` has each pair once, `unit` normalised postings with `df` (see
+    `normalised_term_postings`). A pair walks the postings of its rarer term and
+    looks the other term up in those documents, so a term in very many documents
+    costs a pair no more than the other term's postings. Other columns of
+    `unit` come along as ``<name>_a`` and ``<name>_b``.
+    """
+    extra = [c for c in unit.columns if c not in ("doc_id", "term", "df")]
+    df = unit.groupBy("term").agg(F.first("df").alias("df"))
+    asked = pairs.select("term_a", "term_b")
+    for side in ("a", "b"):
+        asked = asked.join(df.select(F.col("term").alias(f"term_{side}"), F.col("df").alias(f"df_{side}")), f"term_{side}")
+    rare_a = F.col("df_a") <= F.col("df_b")
+    asked = asked.select(
+        "term_a", "term_b", rare_a.alias("_rare_a"),
+        F.when(rare_a, F.col("term_a")).otherwise(F.col("term_b")).alias("_walk"),
+        F.when(rare_a, F.col("term_b")).otherwise(F.col("term_a")).alias("_probe"),
+    )
+    walk = unit.select(F.col("term").alias("_walk"), "doc_id", F.struct(*extra).alias("_walked"))
+    probe = unit.select(F.col("term").alias("_probe"), "doc_id", F.struct(*extra).alias("_probed"))
+    found = asked.join(walk, "_walk").join(probe, ["_probe", "doc_id"])
+    first = F.when(F.col("_rare_a"), F.col("_walked")).otherwise(F.col("_probed"))
+    second = F.when(F.col("_rare_a"), F.col("_probed")).otherwise(F.col("_walked"))
+    return found.select(
+        "term_a", "term_b", "doc_id", (F.col("_walked.u") * F.col("_probed.u")).alias("product"),
+        *[first[c].alias(f"{c}_a") for c in extra], *[second[c].alias(f"{c}_b") for c in extra],
+    )
+
+
+def score_given_pairs(pairs: DataFrame, unit: DataFrame) -> DataFrame:
+    """``term_a, term_b, similarity`` of the given pairs that share a document and whose score is not 0."""
+    products = products_of_pairs(pairs, unit.select("doc_id", "term", "df", "u"))
+    sums = products.groupBy("term_a", "term_b").agg(F.sum("product").alias("similarity"))
+    return sums.where(F.col("similarity") != 0)
+
+
 def term_cooccurrence_counts(corpus: W.Corpus) -> DataFrame:
     """Per unordered pair (term_a < term_b): documents shared, each term's df, and the Jaccard ratio."""
     counts = materialize(corpus.counts)

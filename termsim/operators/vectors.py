@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsim.functions import format as fmt
+from termsim.operators.ranking import with_positions
+from termsim.operators.skew import join_key_stats
 
 POSTING_TYPE = "array<struct<doc_id:string,term_count:bigint,weight:double>>"
 
@@ -23,6 +25,27 @@ def term_vectors(weights: DataFrame) -> DataFrame:
     )
 
 
+def posting_blocks(weights: DataFrame, block_size: int = 128) -> DataFrame:
+    """The inverted index in blocks of at most `block_size` postings, each with its largest absolute weight.
+
+    A term's postings are in order of doc_id, and only its last block can be
+    smaller. Blocks are cut by the position in one global order of all
+    postings, so no task has to hold all postings of a term.
+    """
+    rows = weights.select("term", F.col("doc_id").cast("string").alias("doc_id"), "term_count", "weight")
+    placed = with_positions(rows, ["term", "doc_id"])
+    sizes = placed.groupBy("term").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("df"))
+    within = F.col("position") - F.col("first")
+    numbered = join_key_stats(placed, sizes, "term", "df").withColumn("block_no", F.floor(within / block_size) + 1)
+    return numbered.groupBy("term", "block_no").agg(
+        F.min("doc_id").alias("first_doc_id"),
+        F.max("doc_id").alias("last_doc_id"),
+        F.count(F.lit(1)).alias("n_postings"),
+        F.max(F.abs("weight")).alias("max_weight"),
+        F.sort_array(F.collect_list(F.struct("doc_id", "term_count", "weight"))).alias("postings"),
+    )
+
+
 def vector_lines(vectors: DataFrame) -> DataFrame:
     """``term, line`` with line = '(term,List((doc,w), ...))', postings repeated per occurrence."""
     return vectors.select("term", fmt.vector_line(F.col("term"), F.col("postings")).alias("line"))

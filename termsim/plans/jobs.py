@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from termsim.functions import text as T
 from termsim.operators import abstracts as A
+from termsim.operators import analysis as AN
+from termsim.operators import neighbours as N
 from termsim.operators import parsing as P
 from termsim.operators import similarity as S
 from termsim.operators import vectors as V
 from termsim.operators import weighting as W
 from termsim.operators.skew import materialize
+from termsim.plans.incremental import IncrementalCorpus
 from termsim.sinks import text as sinks
 
 # Marker used on the general-prose `documents` table, where no 'gene_' term occurs.
@@ -56,6 +59,9 @@ class CorpusStages:
     def pairs(self, mode: str = W.COMPAT) -> DataFrame:
         return S.score_term_pairs(self.corpus, mode, self.tf)
 
+    def unit_postings(self, mode: str = W.COMPAT) -> DataFrame:
+        return S.normalised_term_postings(self.corpus, mode, self.tf)
+
 
 def corpus_stages(lines: DataFrame, marker: str = P.DEFAULT_MARKER) -> CorpusStages:
     """Parse corpus lines, merge repeated documents and compute term frequencies."""
@@ -64,6 +70,45 @@ def corpus_stages(lines: DataFrame, marker: str = P.DEFAULT_MARKER) -> CorpusSta
     return CorpusStages(parsed, corpus, W.term_frequency_table(corpus))
 
 
+def term_similarity_by_source(lines: DataFrame, marker: str = P.DEFAULT_MARKER, mode: str = W.COMPAT) -> DataFrame:
+    """Scores within every source file, each its own corpus, next to those of the whole corpus.
+
+    ``source, term_a, term_b, similarity, corpus_similarity``; the last is null
+    for pairs without a score in the whole corpus.
+    """
+    parsed = P.parse_documents(lines)
+    terms = T.marker_terms_of_text(F.col("body"), marker)
+    rows = parsed.select("source", "doc_id", T.body_digest(F.col("body")).alias("digest"), terms.alias("terms"))
+    bodies = materialize(rows.dropDuplicates(["source", "doc_id", "digest"]))
+    counts = W.count_terms(bodies.where(F.size("terms") > 0), by=["source"])
+    own = W.Corpus(counts, bodies.select("source", "doc_id").distinct(), ("source",))
+    # The whole corpus has the same lines, each once however many files repeat it.
+    merged = materialize(bodies.drop("source").dropDuplicates(["doc_id", "digest"]))
+    whole = W.Corpus(W.count_terms(merged.where(F.size("terms") > 0)), merged.select("doc_id").distinct())
+    overall = S.score_term_pairs(whole, mode).withColumnRenamed("similarity", "corpus_similarity")
+    return S.score_term_pairs(own, mode).join(overall, ["term_a", "term_b"], "left").select(
+        "source", "term_a", "term_b", "similarity", "corpus_similarity"
+    )
+
+
+def refresh_change_report(lines: DataFrame, folder: str, previous, latest) -> DataFrame:
+    """Score changes between the results published at two landing times, `previous` and `latest`.
+
+    Both results are versions of one incrementally refreshed table under `folder`.
+    """
+    corpus = IncrementalCorpus(lines.sparkSession, folder)
+    before = corpus.refresh(lines, previous)
+    return AN.score_changes(before, corpus.refresh(lines, latest))
+
+
+def related_articles(feed: DataFrame, k: int = 10, marker: str = P.DEFAULT_MARKER) -> DataFrame:
+    """For every current article, the k other articles most alike in their marker terms (textbook weights)."""
+    corpus = abstracts_corpus(feed, marker)
+    tf = W.term_frequency_table(corpus)
+    weights = W.tfidf_weights(tf, W.term_statistics(tf), corpus.n_docs(), W.STANDARD)
+    return N.related_documents(W.prune_zero_weights(weights), k)
+
+
 def corpus_term_similarity(
     lines: DataFrame,
     output_path: str,

@@ -19,6 +19,7 @@ from termsim.operators import approximate as AP
 from termsim.operators import evaluation as E
 from termsim.operators import graph as G
 from termsim.operators import learning as L
+from termsim.operators import network as NW
 from termsim.operators import parsing as P
 from termsim.operators import ranking as R
 from termsim.operators import similarity as S
@@ -314,7 +315,14 @@ def mode_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 def curated_pair_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     stages = _stages(spark, tables_dir)
     curated = read_table(spark, tables_dir, "curated_pairs")
-    return E.curated_pair_evaluation(curated, stages.pairs(W.COMPAT), stages.pairs(W.STANDARD))
+    return E.curated_pair_evaluation(curated, stages.unit_postings(W.COMPAT), stages.unit_postings(W.STANDARD))
+
+
+def relatedness_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents behind the compat score of every curated pair, with their part in it and their source files."""
+    stages = _stages(spark, tables_dir)
+    curated = read_table(spark, tables_dir, "curated_pairs")
+    return E.relatedness_evidence(curated, stages.unit_postings(W.COMPAT), stages.parsed)
 
 
 def relatedness_threshold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,6 +339,42 @@ def approximate_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFra
     return AN.approximate_vocabulary_size(parsed.select(terms.alias("terms")))
 
 
+def term_similarity_report_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.term_similarity_by_source(_lines(spark, tables_dir))
+
+
+def related_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.related_articles(read_table(spark, tables_dir, "abstracts"))
+
+
+def hidden_term_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of terms without a common document that are both close to a third term (standard score of 0.3)."""
+    return NW.hidden_term_links(_stages(spark, tables_dir).pairs(W.STANDARD))
+
+
+def hub_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return NW.hub_terms(_stages(spark, tables_dir).pairs(W.STANDARD))
+
+
+def refresh_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs whose compat score changed through the files of the last 30 days."""
+    lines = _lines(spark, tables_dir)
+    latest = lines.agg(F.max("landed_at").alias("latest"), (F.max("landed_at") - F.expr("interval 30 days")).alias("before")).first()
+    return jobs.refresh_change_report(lines, work_folder(spark, "incremental"), latest["before"], latest["latest"])
+
+
+def posting_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inverted index in blocks of 128 postings, written as a table and read back."""
+    path = work_folder(spark, "posting-blocks")
+    V.posting_blocks(_stages(spark, tables_dir).pruned_weights(W.COMPAT)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five marker terms with the highest textbook weights in every document."""
+    return R.document_keywords(_stages(spark, tables_dir).weights(W.STANDARD))
+
+
 # ---------------------------------------------------------------- streams over the table files
 
 
