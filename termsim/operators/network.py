@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termsim.operators.ranking import rounded_score
 from termsim.operators.similarity import paired_postings
-from termsim.operators.skew import join_key_stats, materialize
+from termsim.operators.skew import DEFAULT_MAX_HOT_KEYS, materialize
 
 CLOSE = 0.3
 DAMPING = 0.85
@@ -49,30 +49,35 @@ def hub_terms(pairs: DataFrame, damping: float = DAMPING, relative_error: float
     symmetric), so some 20 steps do, whatever the size of the network.
     """
     pairs = materialize(pairs.select("term_a", "term_b", "similarity"))
-    terms = materialize(
-        pairs.groupBy(F.col("term_a").alias("term")).agg(
-            F.count(F.lit(1)).alias("n_partners"), F.sum("similarity").alias("strength")
-        )
+    terms = pairs.groupBy(F.col("term_a").alias("term")).agg(
+        F.count(F.lit(1)).alias("n_partners"), F.sum("similarity").alias("strength")
     )
-    n, total = terms.agg(F.count(F.lit(1)), F.sum("strength")).first()
+    terms = materialize(terms)
+    n, n_links, total = terms.agg(F.count(F.lit(1)), F.sum("n_partners"), F.sum("strength")).first()
     if not n:
         return terms.select("term", "n_partners", F.lit(0.0).alias("importance"))
+    # Links to hubs stay where they are, and the few hubs are sent to them; all other links are dealt out once by partner.
+    terms = terms.withColumn("hub", F.col("n_partners") * DEFAULT_MAX_HOT_KEYS > n_links)
+    hubs = F.broadcast(terms.where("hub").select(F.col("term").alias("term_b")))
+    to_hubs = pairs.join(hubs, "term_b")
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    others = pairs.join(hubs, "term_b", "left_anti").repartition(parts, "term_b").persist()
     # A term's own constant part, and the undamped solution to start from.
     state = terms.select("*", (F.lit((1 - damping) / n) / F.col("strength")).alias("base"), F.lit(1.0 / total).alias("y"))
     state = state.withColumn("before", F.col("y"))
     pull = 1.0
     while True:
-        known = state.select(F.col("term").alias("term_b"), "n_partners", F.col("y").alias("y_b"))
-        sums = join_key_stats(pairs, known, "term_b", "n_partners").groupBy(F.col("term_a").alias("term")).agg(
-            F.sum(F.col("similarity") * F.col("y_b")).alias("pulled")
-        )
+        known = state.select(F.col("term").alias("term_b"), "hub", F.col("y").alias("y_b"))
+        reached = to_hubs.join(F.broadcast(known.where("hub")), "term_b").unionByName(others.join(known.where("not hub"), "term_b"))
+        sums = reached.groupBy(F.col("term_a").alias("term")).agg(F.sum(F.col("similarity") * F.col("y_b")).alias("pulled"))
         mapped = F.col("base") + damping * F.col("pulled") / F.col("strength")
         state = materialize(state.join(sums, "term").withColumn("mapped", mapped).drop("pulled"))
         change, least = state.agg(F.max(F.abs(F.col("mapped") - F.col("y"))), F.min(F.least("mapped", "y"))).first()
         # The mapped values are closer to the solution by another factor of `damping`.
         error = damping * change / (1 - damping)
         if error <= relative_error * (least - error):
+            others.unpersist()
             return state.select("term", "n_partners", (F.col("mapped") * F.col("strength")).alias("importance"))
         following = pull * (F.col("mapped") - F.col("before")) + F.col("before")
-        state = state.select("term", "n_partners", "strength", "base", following.alias("y"), F.col("y").alias("before"))
+        state = state.select("term", "n_partners", "hub", "strength", "base", following.alias("y"), F.col("y").alias("before"))
         pull = 1 / (1 - damping**2 / (2 if pull == 1.0 else 4 / pull))
