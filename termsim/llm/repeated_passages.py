@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsim.llm.tables import broadcast_if_small
+from termsim.llm.tables import broadcast_if_small, stored
 from termsim.operators.skew import join_key_stats, materialize
 
 MIN_WORDS = 25
@@ -137,7 +137,7 @@ def _hashed_runs(min_words: int):
 
 def _marks_of_repeats(docs: DataFrame, id_type: str, min_words: int) -> DataFrame:
     """``_id, marks`` of documents with marks that occur more than once in the collection."""
-    marked = materialize(docs.mapInArrow(_marked(min_words), f"doc_id {id_type}, marks array<bigint>"))
+    marked = stored(docs.mapInArrow(_marked(min_words), f"doc_id {id_type}, marks array<bigint>"), "passage-marks")
     marks = marked.select(F.col("doc_id").alias("_id"), F.explode("marks").alias("mark"))
     repeated = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("places"))
     repeated = materialize(repeated.where(F.col("places") > 1))
@@ -154,7 +154,7 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
     marks = broadcast_if_small(materialize(_marks_of_repeats(with_id, id_type, min_words)), 20_000)
     candidates = with_id.join(marks, F.col(doc_id) == F.col("_id")).select(doc_id, text, "marks")
     found = candidates.mapInArrow(_hashed_runs(min_words), f"doc_id {id_type}, start int, `end` int, digest binary")
-    found = materialize(found)
+    found = stored(found, "passage-runs")
     first = found.groupBy("digest").agg(
         F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count(F.lit(1)).alias("occurrences")
     )

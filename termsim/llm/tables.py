@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termsim.session import work_folder
+
 BROADCAST_ROWS = 200_000  # rows of a few numbers or words: a few MB
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """`rows` written as compressed Parquet to the shared work folder and read again: for long tables, a fraction of a checkpoint."""
+    folder = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def broadcast_if_small(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """`rows` (already written) marked for broadcast if there are at most `most`; otherwise Spark shuffles them."""
     return F.broadcast(rows) if rows.count() <= most else rows
