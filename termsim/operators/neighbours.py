@@ -63,7 +63,7 @@ def _bars(unit: DataFrame, k: int) -> DataFrame:
     champions = champions.groupBy("term").agg(
         F.first("df").alias("df"), F.collect_list(F.struct(F.col("item").alias("other"), F.col("u").alias("v"))).alias("champions")
     )
-    met = join_key_stats(unit.select("item", "term", "u"), champions, "term", "df").select("item", "u", F.inline("champions"))
+    met = join_key_stats(unit.select("item", "term", "u"), materialize(champions), "term", "df").select("item", "u", F.inline("champions"))
     parts = met.where("item <> other").groupBy("item", "other").agg(F.sum(F.col("u") * F.col("v")).alias("part"))
     best = Window.partitionBy("item").orderBy(F.desc("part"))
     return parts.withColumn("_row", F.row_number().over(best)).where(F.col("_row") == k).select("item", F.col("part").alias("bar"))
@@ -112,7 +112,7 @@ def related_documents(weights: DataFrame, k: int = 10) -> DataFrame:
     listed = F.array_sort(F.collect_list(F.struct((-rounded).alias("order"), "related_doc_id", "similarity")))
     lists = found.groupBy("item").agg(listed.alias("related"))
     sizes = members.groupBy("item").agg(F.first("n").alias("n"))
-    answered = join_key_stats(members.select("doc_id", "item"), lists.join(sizes, "item"), "item", "n")
+    answered = join_key_stats(members.select("doc_id", "item"), materialize(lists.join(sizes, "item")), "item", "n")
     others = F.slice(F.filter("related", lambda x: x["related_doc_id"] != F.col("doc_id")), 1, k)
     return answered.select("doc_id", F.posexplode(others).alias("pos", "x")).select(
         "doc_id", (F.col("pos") + 1).cast("int").alias("rank"), "x.related_doc_id", "x.similarity"
