@@ -49,12 +49,12 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "po
 def sort_pairs(pairs: DataFrame, descending: bool = False) -> DataFrame:
     """Pairs with their position by similarity (ascending by default), ties by term_a, term_b.
 
-    Scores are ordered by their first 40 binary digits: mathematically equal
+    Scores are ordered by their first 13 significant digits: mathematically equal
     scores computed in a different order differ in their last bits, and those
     must tie, while small scores keep their order.
     """
     size = F.greatest(F.abs("similarity"), F.lit(_SMALLEST))
-    scale = F.pow(F.lit(2.0), F.lit(40) - F.floor(F.log2(size)))
+    scale = F.pow(F.lit(10.0), F.lit(12) - F.floor(F.log10(size)))
     digits = F.rint(F.col("similarity") * scale) / scale
     score = digits.desc() if descending else digits.asc()
     ranked = with_positions(pairs, [score, F.col("term_a").asc(), F.col("term_b").asc()])
