@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from termsim.llm.tables import broadcast_if_small
+from termsim.llm.tables import broadcast_if_small, free_name, other_columns
 from termsim.operators.skew import materialize
 
 MIN_SHARE = 0.8  # of a page's text that its container must hold
@@ -242,10 +242,10 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
 
 def extract_pages(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """`pages` with the html column replaced by ``text``."""
-    others = [c for c in pages.columns if c != page]
-    hosted = pages.withColumn("_host", F.lower(F.try_parse_url(F.col(url), F.lit("HOST"))))
-    paths = host_paths(hosted.select(F.col("_host").alias("host"), F.col(page).alias("html")))
-    paths = materialize(paths.select(F.col("host").alias("_of"), F.col("paths").alias("_paths")))
-    joined = hosted.join(broadcast_if_small(paths, 20_000), F.col("_host") == F.col("_of"), "left")
-    return joined.select(*others, _extract(page, "_paths").alias("text"))
+    """`pages` with the html column replaced by ``text``; another column of that name is replaced too."""
+    host, of, paths = (free_name(pages, name) for name in ("_host", "_of", "_paths"))
+    hosted = pages.withColumn(host, F.lower(F.try_parse_url(F.col(url), F.lit("HOST"))))
+    found = host_paths(hosted.select(F.col(host).alias("host"), F.col(page).alias("html")))
+    found = materialize(found.select(F.col("host").alias(of), F.col("paths").alias(paths)))
+    joined = hosted.join(broadcast_if_small(found, 20_000), F.col(host) == F.col(of), "left")
+    return joined.select(*other_columns(pages, page.lower(), "text"), _extract(page, paths).alias("text"))

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsim.llm.tables import broadcast_if_small
+from termsim.llm.tables import broadcast_if_small, free_name, other_columns
 from termsim.operators.skew import join_key_stats, materialize
 
 # Written so that a failed attempt is never repeated from inside the same run of characters;
@@ -115,15 +115,21 @@ def revealing_words(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return words.join(broadcast_if_small(materialize(revealing)), "word")
 
 
-def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with ``spans``: kind, start, end and value of all personal data, then of revealing words."""
+def find_private_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", spans: str = "spans") -> DataFrame:
+    """`docs` with `spans`: kind, start, end and value of all personal data, then of revealing words.
+
+    A column of `docs` already called `spans` is replaced. Rows with equal ids
+    get the revealing words of all of them; rows without an id get none.
+    """
     docs = docs.withColumn(text, F.coalesce(F.col(text), F.lit("")))
-    by_doc = revealing_words(docs, doc_id, text).groupBy("doc_id").agg(F.array_sort(F.collect_set("word")).alias("_words"))
-    by_doc = by_doc.withColumnRenamed("doc_id", "_id")
-    joined = docs.join(broadcast_if_small(materialize(by_doc)), F.col(doc_id) == F.col("_id"), "left")
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_words", "|"), F.lit(r")(?!\p{L})"))
-    words = F.when(F.col("_words").isNull(), F.array().cast(_SPANS)).otherwise(matches(F.col(text), TERM, pattern))
-    return joined.withColumn("spans", F.concat(personal_spans(F.col(text)), words)).select(*docs.columns, "spans")
+    of, revealing = free_name(docs, "_id"), free_name(docs, "_words")
+    plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    by_doc = revealing_words(plain, "doc_id", "text").groupBy(F.col("doc_id").alias(of))
+    by_doc = materialize(by_doc.agg(F.array_sort(F.collect_set("word")).alias(revealing)))
+    joined = docs.join(broadcast_if_small(by_doc), F.col(doc_id) == F.col(of), "left")
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(revealing, "|"), F.lit(r")(?!\p{L})"))
+    words = F.when(F.col(revealing).isNull(), F.array().cast(_SPANS)).otherwise(matches(F.col(text), TERM, pattern))
+    return joined.select(*other_columns(docs, spans.lower()), F.concat(personal_spans(F.col(text)), words).alias(spans))
 
 
 def _replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:

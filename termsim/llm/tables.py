@@ -10,6 +10,18 @@ from termsim.session import work_folder
 BROADCAST_ROWS = 200_000  # rows of a few numbers or words: a few MB
 
 
+def other_columns(rows: DataFrame, *new: str) -> list[str]:
+    """Columns of `rows` that stay when columns called `new` are added; Spark's names differ by more than case."""
+    return [c for c in rows.columns if c.lower() not in new]
+
+
+def free_name(rows: DataFrame, wanted: str) -> str:
+    """`wanted`, with underscores before it until no column of `rows` has that name."""
+    while other_columns(rows, wanted) != rows.columns:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """`rows` written as compressed Parquet to the shared work folder and read again: for long tables, a fraction of a checkpoint."""
     folder = work_folder(rows.sparkSession, purpose)

@@ -152,6 +152,55 @@ def test_licences_stand_where_the_phrases_stand(spark):
     assert got == {0: (10, [("gpl", 6), ("mit", 2)]), 1: (4, [("cc-by", 2), ("mit", 0)]), 2: (2, []), 3: (0, []), 4: (1, [])}
 
 
+def phrase_places(text: str, template: licences.Template) -> list[int]:
+    words, key = re.findall(licences.WORD, (text or "").lower()), template.key_words
+    return [i for i in range(len(words)) if words[i : i + len(key)] == key]
+
+
+def test_every_verified_licence_phrase_is_kept(spark):
+    every = licences.NAMES + licences.NOTICES
+    draw = random.Random(8)
+    pool = sorted({w for t in every for w in t.key_words})
+    texts = ["under a CC BY-NC license", "cc by cc by-sa", "MIT license " * 300, *ODD_TEXTS]
+    texts += [" ".join(draw.choice([draw.choice(every).text, draw.choice(pool), prose(i, 5)]) for _ in range(12)) for i in range(30)]
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).collect()
+    for row in found:
+        wanted = sorted((t.label, i) for t in every for i in phrase_places(texts[row.id], t))
+        assert sorted((m.label, m.start) for m in row.licences) == wanted
+        assert all(0 < m.score <= 1 for m in row.licences)
+    assert {"cc-by", "cc-by-nc"} == {m.label for r in found if r.id == 0 for m in r.licences}
+    whole = licences.scan_licences(spark.createDataFrame([(t.text,) for t in every], "text string")).collect()
+    assert all(max(m.score for m in row.licences) == 1 for row in whole)
+
+
+def test_new_columns_replace_those_of_the_same_name(spark):
+    docs = spark.createDataFrame(
+        [(1, "mail to ann@example.org, MIT license", 7, 8, 9, 10, 11)],  # made up
+        "doc_id int, text string, Spans int, _id int, _words int, n_words int, _scan int",
+    )
+    row = private_data.find_private_data(docs).first()
+    assert ([s.value for s in row.spans], row["_id"], row["_words"], row.n_words) == (["ann@example.org"], 8, 9, 10)
+    row = licences.scan_licences(docs).first()
+    assert (row.n_words, row["_scan"], [m.label for m in row.licences]) == (7, 11, ["mit"])
+    pages = spark.createDataFrame(
+        [(1, "http://a.example/x", "<article><p>Some words of a story.</p></article>", "old", 5)],
+        "page_id int, url string, html string, text string, _host int",
+    )
+    row = page_text.extract_pages(pages).first()
+    assert (row.text, row["_host"]) == ("Some words of a story.", 5)
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    import corpus_pipeline
+
+    one, other = prose(1, 80), prose(2, 80)
+    rows = [(1, one, "a"), (5, one, "b"), (5, other, "c"), (7, other, "d"), (7, other, "d"), (None, one, "e"), (None, prose(3, 80), "f")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, _row string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["_row"] for r in kept.collect()) == ["a", "c", "f"]
+
+
 def test_benchmark_items_are_found_and_clean_documents_are_not(spark):
     items = [(i, prose(100 + i, 40)) for i in range(6)] + [(6, None), (7, "")]
     words = items[2][1].split()
