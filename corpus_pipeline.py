@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termsim.llm import byte_bpe, decontamination, private_data, quality, simhash
 from termsim.llm.queries import ENCODING_RANKS, bad_labels, tokenizer_path
+from termsim.llm.tables import free_name, stored
 from termsim.session import ensure_checkpoint_dir, table_path, work_folder
 
 
@@ -25,11 +26,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of every group of near duplicates: the one with the smallest id. Documents without an id stay."""
+    """One row of every group of near duplicates: the one with the smallest id, rows without an id last.
+
+    Rows are told apart by a number that is written with them, so ids may repeat.
+    """
     ensure_checkpoint_dir(spark)
-    groups = simhash.near_duplicates(docs)
-    repeated = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    row = free_name(docs, "_row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(numbered, doc_id=row).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    firsts = groups.join(numbered.select(row, "doc_id"), row).groupBy("component_id").agg(F.min_by(row, order).alias(row))
+    return numbered.join(firsts, row, "left_semi").select(*docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -42,8 +49,9 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables: str)
 def sanitised_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
     ensure_checkpoint_dir(spark)
-    found = private_data.find_private_data(docs)
-    found = found.withColumn("text", private_data.sanitised(F.col("text"), F.col("spans"))).drop("spans")
+    spans = free_name(docs, "spans")
+    found = private_data.find_private_data(docs, spans=spans)
+    found = found.withColumn("text", private_data.sanitised(F.col("text"), F.col(spans)))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return found.select(*docs.columns)
