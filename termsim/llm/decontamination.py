@@ -106,6 +106,8 @@ def contaminated(
         w["start"].alias("start"), F.slice("all", w["start"] + 1, w["size"]).alias("window")
     ))
     seen = cut.select("doc_id", F.inline_outer(sized)).where(F.size("window") > 0)
+    # Repetitive texts have the same window at many places; only the first can be the best.
+    seen = seen.groupBy("doc_id", "window").agg(F.min("start").alias("start"))
     seen = materialize(seen.withColumn("window_hash", simhash_of(F.col("window"))))
 
     probes = seen.withColumn("key", F.explode(_block_keys(F.col("window_hash"), neighbours=True)))
