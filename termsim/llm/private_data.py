@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsim.llm.tables import broadcast_if_small, free_name, other_columns
+from termsim.llm.tables import BROADCAST_ROWS, broadcast_if_small, free_name, is_small, other_columns
 from termsim.operators.skew import join_key_stats, materialize
 
 # Written so that a failed attempt is never repeated from inside the same run of characters;
@@ -102,13 +102,25 @@ def _shared_documents(docs: DataFrame, text: str, total: int) -> DataFrame:
     return both.where(F.col("both") >= MIN_DOCUMENTS)
 
 
-def revealing_words(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id, word`` for every occurrence in a document of a word that reveals some personal value."""
+def revealing_words(docs: DataFrame, doc_id: str, text: str, most_candidates: int = BROADCAST_ROWS) -> DataFrame:
+    """``doc_id, word`` for every occurrence in a document of a word that reveals some personal value.
+
+    Up to `most_candidates` candidate words are broadcast. More are joined by
+    word, after common words have been left out: as a value stands in at most
+    total / 2^MIN_BITS documents, a word in more than 1 / MIN_POSTERIOR times
+    as many reveals none. So no word brings a large share of the documents to
+    one task, and the words left out are few: each stands in many documents.
+    """
     total = docs.count()
     beside = materialize(_shared_documents(docs, text, total))
     candidates = materialize(beside.select("word").distinct())
     words = docs.select(F.col(doc_id).alias("doc_id"), F.explode_outer(F.array_distinct(_words(F.col(text)))).alias("word"))
-    documents = words.join(broadcast_if_small(candidates), "word").groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    if is_small(candidates, most_candidates):
+        words = words.join(F.broadcast(candidates), "word")
+    else:
+        common = words.groupBy("word").count().where(F.col("count") > total / 2**MIN_BITS / MIN_POSTERIOR)
+        words = words.join(F.broadcast(materialize(common.select("word"))), "word", "left_anti").join(candidates, "word")
+    documents = words.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
     posterior = F.col("both") / F.col("documents")
     bits = F.log2(posterior * F.lit(float(total)) / F.col("with_value"))
     revealing = beside.join(documents, "word").where((posterior >= MIN_POSTERIOR) & (bits >= MIN_BITS)).select("word").distinct()

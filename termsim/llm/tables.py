@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from termsim.session import work_folder
 
-BROADCAST_ROWS = 200_000  # rows of a few numbers or words: a few MB
+BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 << 20  # as JSON text
 
 
 def other_columns(rows: DataFrame, *new: str) -> list[str]:
@@ -30,8 +31,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
-    """`rows` (already written) marked for broadcast if there are at most `most`; otherwise Spark shuffles them."""
-    return F.broadcast(rows) if rows.count() <= most else rows
+    """`rows` (already written) marked for broadcast if they are few and short; otherwise Spark shuffles them."""
+    return F.broadcast(rows) if is_small(rows, most) else rows
+
+
+def is_small(rows: DataFrame, most: int = BROADCAST_ROWS) -> bool:
+    """Whether there are at most `most` rows, of at most BROADCAST_BYTES together."""
+    if rows.count() > most:
+        return False
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def with_following(rows: DataFrame, order: str, tie: str, values: dict[str, str]) -> DataFrame:

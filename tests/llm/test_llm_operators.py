@@ -275,6 +275,25 @@ def test_names_far_from_an_address_and_repeated_signatures_are_replaced(spark):
     assert sorted((s.kind, s.start, s.end) for s in found.spans) == [("term", 4, 12), ("term", 16, 23)]
 
 
+def test_revealing_words_are_the_same_without_a_broadcast(spark):
+    # Made-up names and addresses.
+    rows = [(i, f"Zorblatt and {prose(i, 20)} zb@mail.example") for i in range(4)]
+    rows += [(i, "and " + prose(i, 9)) for i in range(10, 1500)] + [(5, "ask zorblatt and others")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = [private_data.revealing_words(docs, "doc_id", "text", most) for most in (1000, 0)]
+    found = [sorted((r.doc_id, r.word) for r in words.collect()) for words in found]
+    assert found[0] == found[1] == [(i, "zorblatt") for i in (0, 1, 2, 3, 5)]
+
+
+def test_items_are_found_in_very_repetitive_texts(spark):
+    item = "again " * 30
+    docs = [(1, "again " * 80_000), (2, prose(2, 50)), (3, prose(3, 50) + " " + item)]
+    found = decontamination.contaminated(
+        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame([(7, item)], "item_id int, text string")
+    )
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.similarity) for r in found.collect()) == [(1, 7, 0, 1.0), (3, 7, 50, 1.0)]
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "\n" + ". ".join(prose(500 + i, 12).replace(".", "") for i in range(5)) + ".\n"
     docs = [(i, prose(i, 30) + "." + passage + prose(i + 70, 30)) for i in range(4)] + [(9, prose(9, 90)), (10, None), (11, "")]
