@@ -42,6 +42,20 @@ def test_matches_brute_force(spark, monkeypatch, block, part):
     assert sorted(map(tuple, mined.select(*columns).collect())) == expected(rows)
 
 
+def test_cells_meet_in_every_one_of_many_tasks(spark):
+    draw = random.Random(5)
+    rows = [(i, [draw.gauss(0.3, 1) for _ in range(8)], i % 3, "x", 1) for i in range(150)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        mined = hard_negatives.mine_hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0)
+        columns = ["anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"]
+        assert sorted(map(tuple, mined.select(*columns).collect())) == expected(rows)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_empty_table_gives_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert hard_negatives.mine_hard_negatives(empty, F.lit(True)).count() == 0
