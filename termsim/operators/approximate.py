@@ -11,6 +11,8 @@ from termsim.operators import similarity as S
 from termsim.operators import weighting as W
 from termsim.operators.skew import join_key_stats, materialize
 
+_NOISE = 1e-9  # sums in another order differ less than this
+
 
 def approximate_top_terms(doc_terms: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent terms with their occurrence counts (``term, freq_estimate``).
@@ -41,8 +43,8 @@ def similar_pairs(unit: DataFrame, threshold: float = 0.8, small_weight: float =
     tail's norm δ is at most `tail_bound(threshold)` only the head is used to
     find candidates, otherwise the whole vector is. Writing ``u = H + T``,
     ``u_a·u_b <= H_a·H_b + δ_a + δ_b + δ_a·δ_b``, so a pair whose heads share
-    no document scores below the threshold: pairing heads only loses no
-    result. Candidates are then scored exactly from the full vectors.
+    no document scores below the threshold, and so does one whose right side
+    does. Only the other pairs are then scored exactly from the full vectors.
     """
     bound = tail_bound(threshold)
     unit = materialize(unit.select("doc_id", "term", "u"))
@@ -50,25 +52,16 @@ def similar_pairs(unit: DataFrame, threshold: float = 0.8, small_weight: float =
         F.sqrt(F.sum(F.when(F.col("u") < small_weight, F.col("u") * F.col("u")).otherwise(0.0))).alias("tail"),
         F.count(F.lit(1)).alias("df"),
     )
-    flagged = join_key_stats(unit, tails, "term", "df")
-    heads = flagged.where((F.col("u") >= small_weight) | (F.col("tail") > bound)).select("doc_id", "term", "u", "df")
-    candidates = S.pair_sums(heads, F.lit(1.0), carry=["df"])
-    # Each candidate walks the shorter of its two posting lists and looks the
-    # other term up per document, so a term in very many documents costs its
-    # partners' list lengths, not its own, per candidate.
-    fewer_a = F.col("df_a") <= F.col("df_b")
-    routed = candidates.select(
-        "term_a",
-        "term_b",
-        F.when(fewer_a, F.col("term_a")).otherwise(F.col("term_b")).alias("_walk"),
-        F.when(fewer_a, F.col("term_b")).otherwise(F.col("term_a")).alias("_probe"),
-    )
-    walked = routed.join(unit.select(F.col("term").alias("_walk"), "doc_id", F.col("u").alias("u_walk")), "_walk")
-    scored = walked.join(
-        unit.select(F.col("term").alias("_probe"), "doc_id", F.col("u").alias("u_probe")), ["_probe", "doc_id"]
+    flagged = materialize(join_key_stats(unit, tails, "term", "df"))
+    whole = F.col("tail") > bound
+    heads = flagged.where((F.col("u") >= small_weight) | whole).select(
+        "doc_id", "term", "u", F.when(whole, 0.0).otherwise(F.col("tail")).alias("rest")
     )
-    sums = scored.groupBy("term_a", "term_b").agg(F.sum(F.col("u_walk") * F.col("u_probe")).alias("similarity"))
-    return sums.where(F.round("similarity", 12) >= threshold).select("term_a", "term_b", "similarity")
+    sums = S.pair_sums(heads, "u", carry=["rest"])
+    highest = F.col("total") + F.col("rest_a") + F.col("rest_b") + F.col("rest_a") * F.col("rest_b")
+    candidates = materialize(sums.where(highest >= threshold - _NOISE).select("term_a", "term_b"))
+    scored = S.score_given_pairs(candidates, flagged.select("doc_id", "term", "df", "u"))
+    return scored.where(F.round("similarity", 12) >= threshold).select("term_a", "term_b", "similarity")
 
 
 def sampled_corpus(corpus: W.Corpus, fraction: float, seed: int = 17) -> W.Corpus:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from termsim.operators import approximate as AP
 from termsim.operators import evaluation as E
 from termsim.operators import graph as G
 from termsim.operators import learning as L
@@ -97,3 +98,20 @@ def test_classifier_held_out_auc(spark, data_dir, scratch):
     assert auc >= evaluator.evaluate(baseline) - 0.02
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert scored.count() == standard.count() // 2
+
+
+def test_only_pairs_that_can_reach_the_threshold_are_scored_in_full(spark, monkeypatch):
+    # b and c are alike; both share one of their many documents with a.
+    vectors = {"a": range(0, 9), "b": range(8, 17), "c": range(8, 17)}
+    unit = [(d, term, 1 / 3) for term, docs in vectors.items() for d in docs]
+    asked = []
+    score = AP.S.score_given_pairs
+
+    def watched(pairs, unit):
+        asked.extend(map(tuple, pairs.select("term_a", "term_b").collect()))
+        return score(pairs, unit)
+
+    monkeypatch.setattr(AP.S, "score_given_pairs", watched)
+    found = AP.similar_pairs(spark.createDataFrame(unit, "doc_id long, term string, u double"), 0.8).collect()
+    assert [(r.term_a, r.term_b, round(r.similarity, 9)) for r in found] == [("b", "c", 1.0)]
+    assert asked == [("b", "c")]
