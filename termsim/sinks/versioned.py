@@ -77,8 +77,9 @@ class VersionedTable:
         attempt = f"{version:012d}-{uuid.uuid4().hex}"
         data_path = f"{self.root}/data/{attempt}"
         df.write.mode("errorifexists").parquet(data_path)
-        record = self.spark.createDataFrame([(version, data_path, json.dumps(info or {}))], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self._commits_path}/{attempt}")
+        fields = {"version": F.lit(version).cast("bigint"), "data_path": F.lit(data_path), "info": F.lit(json.dumps(info or {}))}
+        record = self.spark.range(0, 1, 1, 1).select(*[value.alias(name) for name, value in fields.items()])
+        record.write.mode("errorifexists").json(f"{self._commits_path}/{attempt}")
         if data_path not in {c["data_path"] for c in self.commits()}:
             raise ValueError(f"another writer committed version {version} of {self.root}")
         return version

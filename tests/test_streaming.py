@@ -107,3 +107,20 @@ def test_current_table_merge_is_idempotent_and_order_free(spark, scratch):
     table.commit(A.merge_into_current(table.read(), spark.createDataFrame(early + late, schema)))
     twice = sorted(tuple(r) for r in A.visible_rows(table.read()).collect())
     assert once == twice == [(1, 2, t, "corrected", "J", "x", "gene_a b")]
+
+
+def test_state_is_dealt_over_few_partitions_and_the_session_keeps_its_own_number(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    folders = StreamFolders(os.path.join(scratch, "checkpoint"), os.path.join(scratch, "out"))
+    name, rows = FILES[0]
+    land(spark, landing, name, rows, dt.datetime(2026, 3, 1))
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        got = {r.term: r.freq for r in SP.streaming_collection_frequency(spark, landing + "/*", folders).collect()}
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+    assert got == {"gene_a": 1, "gene_b": 2, "gene_c": 2}
+    state = os.path.join(folders.checkpoint_of(), "state", "0")
+    assert len([part for part in os.listdir(state) if part.isdigit()]) == 24
