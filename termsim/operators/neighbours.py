@@ -1,31 +1,32 @@
-"""The documents most alike in their weighted terms, exactly, without pairing all documents of a term.
+"""The documents most alike in their weighted terms, exactly, with little of it on disk.
 
 Documents with the same vector are one item of the search, so thousands of
-copies cost one. Vectors have length 1, and each one's terms are in one order,
-rare terms first. For an item d, two bounds keep the search small:
-
-* Every term has a few champions, its postings with the largest weights. The
-  products that d shares with champions are parts of scores, so the k-th largest
-  sum of them is a score that the k-th neighbour reaches at least: the bar of d.
-* Let t be the first term that d and another item e share. With weights u and v
-  there, and r the length of d's vector from t on, their score is at most
-  r · cos(α - φ), for v = cos α and u = r · cos φ. So d looks t up only if r
-  reaches the bar, and only among weights v near enough to u.
-
-The weights of a term are dealt into bins by their angle α, and items look up
-the bins in reach by an equi-join. What is found is then scored in full.
+copies cost one. Vectors have length 1. Items are dealt into blocks, and a task
+takes two blocks: it scores every item of the one against all of the other that
+share a term with it, in memory, and returns only the nearest. The pairs
+themselves, which grow with the square of the items, are never written.
+
+Every term has a few champions, its postings with the largest weights. The
+products that an item shares with champions are parts of scores, so the k-th
+largest sum of them is a score that the k-th neighbour reaches at least: the bar
+of the item. A block returns nothing below it.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsim.operators.skew import join_key_stats, materialize
 
-BINS = 64
+# A block has so many items at most; smaller tables are still dealt into a few blocks, of so many items at least.
+BLOCK_ITEMS = 65536
+FEW_BLOCKS = 8
+LEAST_BLOCK_ITEMS = 512
 _NOISE = 1e-9  # sums in another order differ less than this
 
 
@@ -41,17 +42,14 @@ def _items(weights: DataFrame, keep: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _unit_vectors(weights: DataFrame, members: DataFrame) -> DataFrame:
-    """``item, term, df, u, r`` of every item: its weight at length 1, and the length of the vector from the term on."""
+    """``item, term, df, u`` of every item: its weight at length 1; `term` is a number here."""
     weights = weights.join(members.where("doc_id = item").select("doc_id"), "doc_id", "left_semi")
     df = weights.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    rows = join_key_stats(weights, df, "term", "df").withColumn("_square", F.col("weight") * F.col("weight"))
-    vector = Window.partitionBy("doc_id")
-    rest = vector.orderBy(F.desc("df"), "term").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    length = F.sqrt(F.sum("_square").over(vector))
+    numbered = materialize(df.withColumn("number", F.monotonically_increasing_id()))
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("doc_id")))
     return materialize(
-        rows.select(
-            F.col("doc_id").alias("item"), "term", "df",
-            (F.col("weight") / length).alias("u"), (F.sqrt(F.sum("_square").over(rest)) / length).alias("r"),
+        join_key_stats(weights, numbered, "term", "df").select(
+            F.col("doc_id").alias("item"), F.col("number").alias("term"), "df", (F.col("weight") / length).alias("u")
         )
     )
 
@@ -69,20 +67,56 @@ def _bars(unit: DataFrame, k: int) -> DataFrame:
     return parts.withColumn("_row", F.row_number().over(best)).where(F.col("_row") == k).select("item", F.col("part").alias("bar"))
 
 
-def _candidates(unit: DataFrame, bars: DataFrame) -> DataFrame:
-    """Distinct ``item, other`` that can reach the item's bar; an item is a candidate of its own."""
-    width = math.pi / 2 / BINS
-
-    def angle_bin(angle: Column) -> Column:
-        return F.least(F.greatest(F.floor(angle / width), F.lit(0)), F.lit(BINS - 1)).cast("int")
-
-    bar = F.greatest(F.coalesce("bar", F.lit(0.0)) - _NOISE, F.lit(0.0))
-    asking = unit.join(bars, "item", "left").withColumn("bar", bar).where(F.col("r") >= F.col("bar"))
-    own = F.acos(F.least(F.col("u") / F.col("r"), F.lit(1.0)))
-    reach = F.acos(F.least(F.col("bar") / F.col("r"), F.lit(1.0))) + _NOISE
-    bins = F.explode(F.sequence(angle_bin(own - reach), angle_bin(own + reach))).alias("bin")
-    asked = unit.select("term", angle_bin(F.acos(F.least("u", F.lit(1.0)))).alias("bin"), F.col("item").alias("other"))
-    return asking.select("item", "term", bins).join(asked, ["term", "bin"]).select("item", "other").distinct()
+def _nearest_of_block(keep: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function of two blocks' postings: each asking item's `keep` nearest items of the asked block."""
+
+    def nearest(asking: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        asked = asked.sort_values("shared")
+        others, place = np.unique(asked["other"].to_numpy(), return_inverse=True)
+        weights = asked["v"].to_numpy()
+        terms, first = np.unique(asked["shared"].to_numpy(), return_index=True)
+        ends = np.append(first[1:], len(asked))
+        asking = asking[asking["term"].isin(terms)].sort_values(["item", "term"])
+        items, start = np.unique(asking["item"].to_numpy(), return_index=True)
+        stop = np.append(start[1:], len(asking))
+        postings = np.searchsorted(terms, asking["term"].to_numpy())
+        own, bars = asking["u"].to_numpy(), asking["bar"].to_numpy()
+        found = []
+        scores = np.zeros(len(others))
+        for item, i, j in zip(items, start, stop):
+            scores[:] = 0
+            for row in range(i, j):
+                listed = slice(first[postings[row]], ends[postings[row]])
+                scores[place[listed]] += own[row] * weights[listed]
+            near = np.flatnonzero(scores >= bars[i] - _NOISE if bars[i] > _NOISE else scores > 0)
+            if len(near) > keep:
+                rounded = np.round(scores[near], 12)
+                near = near[rounded >= np.partition(rounded, -keep)[-keep]]
+                near = near[np.lexsort((others[near], -np.round(scores[near], 12)))[:keep]]
+            found.append((np.full(len(near), item), others[near], scores[near]))
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
+        return pd.DataFrame(dict(zip(("item", "other", "similarity"), columns)))
+
+    return nearest
+
+
+def _candidates(unit: DataFrame, bars: DataFrame, keep: int = 11) -> DataFrame:
+    """``item, other, similarity``: among them each item's `keep` nearest; an item is a neighbour of its own."""
+    n_items = unit.agg(F.count_distinct("item")).scalar()
+    few = F.least(F.lit(FEW_BLOCKS), F.ceil(n_items / F.lit(LEAST_BLOCK_ITEMS)))
+    blocks = F.greatest(F.lit(1), few, F.ceil(n_items / F.lit(BLOCK_ITEMS))).cast("int")
+    dealt = unit.select("item", "term", "u", blocks.alias("_blocks"))
+    own = F.pmod(F.xxhash64("item"), F.col("_blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    asking = dealt.join(bars, "item", "left").select(
+        own.alias("asking"), every.alias("asked"), "item", "term", "u", F.coalesce("bar", F.lit(0.0)).alias("bar")
+    )
+    asked = dealt.select(
+        every.alias("asking"), own.alias("asked"), F.col("item").alias("other"), F.col("term").alias("shared"), F.col("u").alias("v")
+    )
+    both = asking.groupBy("asking", "asked").cogroup(asked.groupBy("asking", "asked"))
+    item = dict(unit.dtypes)["item"]
+    return both.applyInPandas(_nearest_of_block(keep), f"item {item}, other {item}, similarity double")
 
 
 def related_documents(weights: DataFrame, k: int = 10) -> DataFrame:
@@ -96,14 +130,7 @@ def related_documents(weights: DataFrame, k: int = 10) -> DataFrame:
     weights = materialize(weights.select("doc_id", "term", "weight"))
     members, first = _items(weights, k + 1)
     unit = _unit_vectors(weights, members)
-    pairs = materialize(_candidates(unit, materialize(_bars(unit, k))))
-    vectors = unit.select("item", "term", "u")
-    scored = (
-        pairs.join(vectors, "item")
-        .join(vectors.select(F.col("item").alias("other"), "term", F.col("u").alias("v")), ["other", "term"])
-        .groupBy("item", "other")
-        .agg(F.sum(F.col("u") * F.col("v")).alias("similarity"))
-    )
+    scored = _candidates(unit, _bars(unit, k), k + 1)
     rounded = F.round("similarity", 12)
     # At most k + 1 items hold an item's first k documents besides itself: one is its own.
     nearest = Window.partitionBy("item").orderBy(rounded.desc(), "other")

@@ -107,3 +107,25 @@ def test_tied_revisions_compare_their_status_as_stored(spark):
     assert [r.status for r in abstracts.current_abstracts(feed).collect()] == ["published"]
     state = abstracts.merge_into_current(abstracts.merge_into_current(None, feed.limit(1)), feed)
     assert [r.status for r in abstracts.visible_rows(state).collect()] == ["published"]
+
+
+def test_related_documents_of_a_common_term_are_found_without_writing_their_pairs(spark):
+    n, k = 1200, 3
+    rows = [(d, "common", 1.0) for d in range(n)] + [(d, f"rare{d % 40}", 0.5 + d / n) for d in range(n)]
+    weights = spark.createDataFrame(rows, "doc_id bigint, term string, weight double")
+    members, _ = neighbours._items(weights, k + 1)
+    unit = neighbours._unit_vectors(weights, members)
+    scored = neighbours._candidates(unit, neighbours._bars(unit, k), k + 1)
+    blocks = -(-n // neighbours.LEAST_BLOCK_ITEMS)
+    assert scored.count() <= n * blocks * (k + 1)  # all pairs would be 1,440,000 rows
+
+    matrix = np.zeros((n, 41))
+    for d in range(n):
+        matrix[d, 40], matrix[d, d % 40] = 1.0, 0.5 + d / n
+    matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+    scores = np.round(matrix @ matrix.T, 12)
+    np.fill_diagonal(scores, -1)
+    got = {(r.doc_id, r.rank): r.similarity for r in neighbours.related_documents(weights, k).collect()}
+    assert len(got) == n * k
+    best = -np.sort(-scores, axis=1)[:, :k]
+    assert all(abs(got[d, i + 1] - best[d, i]) < 1e-9 for d in range(n) for i in range(k))
