@@ -66,8 +66,10 @@ def streaming_distinct_lines(spark, landing, folders: StreamFolders, files_per_t
 def streaming_line_quality(spark, landing, folders: StreamFolders, files_per_trigger=1, file_glob=None) -> DataFrame:
     """Per landing day: files, lines, malformed lines and repeats of earlier lines."""
     lines = _lines(spark, landing, files_per_trigger, file_glob)
-    J.run(J.landing_day_updates(lines), spark, folders, name="days")
-    J.run(J.distinct_line_updates(lines), spark, folders, name="lines")
+    J.finish(
+        J.start(J.landing_day_updates(lines), spark, folders, name="days"),
+        J.start(J.distinct_line_updates(lines), spark, folders, name="lines"),
+    )
     days = J.latest_rows(folders.table(spark, "days"), ["day", "source"])
     distinct = J.latest_rows(folders.table(spark, "lines"), ["line_digest"])
     if days is None:

@@ -3,9 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
+
 from termsim.plans import jobs
 from termsim.streaming import pipelines as SP
-from termsim.streaming.jobs import CORPUS_LINES_SCHEMA, StreamFolders
+from termsim.streaming.jobs import CORPUS_LINES_SCHEMA, StreamFolders, finish
 
 
 def land(spark, folder, name, rows, landed):
@@ -124,3 +126,21 @@ def test_state_is_dealt_over_few_partitions_and_the_session_keeps_its_own_number
     assert got == {"gene_a": 1, "gene_b": 2, "gene_c": 2}
     state = os.path.join(folders.checkpoint_of(), "state", "0")
     assert len([part for part in os.listdir(state) if part.isdigit()]) == 24
+
+
+def test_a_failed_stream_stops_the_others_and_is_reported():
+    class Stream:
+        def __init__(self, fails):
+            self.fails, self.stopped = fails, False
+
+        def awaitTermination(self):
+            if self.fails:
+                raise RuntimeError("failed")
+
+        def stop(self):
+            self.stopped = True
+
+    streams = [Stream(True), Stream(False)]
+    with pytest.raises(RuntimeError):
+        finish(*streams)
+    assert all(stream.stopped for stream in streams)
