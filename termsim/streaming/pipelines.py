@@ -116,9 +116,10 @@ def streaming_term_similarity(spark, landing, folders: StreamFolders, files_per_
     published as a new version of the result table.
     """
     lines = _lines(spark, landing, files_per_trigger, file_glob)
-    J.run(J.body_updates(lines, marker), spark, folders, name="bodies", output_mode="append")
-    quarantine = P.quarantine_malformed_lines(lines)
-    J.run(quarantine, spark, folders, name="quarantine", output_mode="append")
+    J.finish(
+        J.start(J.body_updates(lines, marker), spark, folders, name="bodies", output_mode="append"),
+        J.start(P.quarantine_malformed_lines(lines), spark, folders, name="quarantine", output_mode="append"),
+    )
     bodies = folders.table(spark, "bodies").read_all()
     result = folders.table(spark, "pairs")
     if bodies is not None:
