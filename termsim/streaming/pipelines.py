@@ -93,8 +93,10 @@ def windowed_term_mentions(spark, landing, folders: StreamFolders, files_per_tri
     """Daily mentions per term by revision time; rows over seven days late are reported, not counted."""
     feed = _abstracts(spark, landing, files_per_trigger, file_glob)
     mentions, too_late = J.counted_mentions(feed, marker)
-    J.run(mentions, spark, folders, name="mentions")
-    J.run(too_late, spark, folders, name="too_late", output_mode="append")
+    J.finish(
+        J.start(mentions, spark, folders, name="mentions"),
+        J.start(too_late, spark, folders, name="too_late", output_mode="append"),
+    )
     per_doc = J.latest_rows(folders.table(spark, "mentions"), ["window_start", "term", "doc_id"])
     if per_doc is None:
         return _empty(spark, "window_start timestamp_ntz, term string, n_mentions bigint, n_articles bigint")
