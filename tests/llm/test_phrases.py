@@ -66,3 +66,16 @@ def test_trie_finds_exactly_its_phrases():
     places = np.concatenate([np.concatenate([np.searchsorted(hashes, p), [0]]) for p in chosen[::2]])
     found = np.concatenate(list(trie.found(places.astype(np.int32), hashes)))
     assert sorted(found) == list(range(0, len(chosen), 2))
+
+
+def test_more_candidates_need_no_more_passes_over_the_texts(spark, monkeypatch):
+    def jobs(per_trie: int) -> int:
+        monkeypatch.setattr(phrases, "PHRASES_PER_TRIE", per_trie)
+        group = f"phrases-{per_trie}"
+        spark.sparkContext.setJobGroup(group, group)
+        assert phrases.mine_phrases(table).count() > 50
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    texts = [(f"word{i} next{i} last{i}. one{i} two{i}", "aa") for i in range(60)] * phrases.LEAST
+    table = spark.createDataFrame(texts, "text string, lang string")
+    assert jobs(10) == jobs(100_000)
