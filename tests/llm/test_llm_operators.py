@@ -37,6 +37,25 @@ def test_encoding_matches_tiktoken_and_decodes_to_the_text(spark):
     assert byte_bpe.encode(docs.limit(0), vocabulary).count() == 0
 
 
+def test_encoding_keeps_the_merge_ranks_out_of_the_plan(spark):
+    """As constants of the plan they would take hundreds of megabytes of the driver's memory."""
+    vocabulary = byte_bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = spark.createDataFrame([(1, "some text")], "doc_id int, text string")
+    plan = byte_bpe.encode(docs, vocabulary)._jdf.queryExecution().logical().toString()
+    assert len(plan) < 10_000
+
+
+def test_words_merged_side_by_side_equal_single_words():
+    vocabulary = byte_bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    reference = tiktoken.Encoding("reference", pat_str=".+", mergeable_ranks=vocabulary.ranks, special_tokens={})
+    draw = random.Random(4)
+    words = ["".join(draw.choices("aaeinrst é日", k=draw.randint(1, 20))).encode() for _ in range(9000)]
+    symbols = vocabulary.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+    ids, counts = byte_bpe.merge_words(symbols, np.array([len(w) for w in words]), vocabulary.merge_table())
+    found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [reference._encode_single_piece(w) for w in words]
+
+
 def test_chunked_counts_equal_whole_counts():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     counter = token_counts.ChunkedCounter(tokenizer, chunk=100, overlap=16)
