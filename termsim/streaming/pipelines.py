@@ -35,7 +35,8 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 def streaming_collection_frequency(spark, landing, folders: StreamFolders, files_per_trigger=1, file_glob=None,
                                    marker=P.DEFAULT_MARKER) -> DataFrame:
     """Total occurrences per term over all distinct lines landed so far."""
-    J.run(J.collection_frequency_updates(_lines(spark, landing, files_per_trigger, file_glob), marker), spark, folders)
+    J.run(J.collection_frequency_updates(_lines(spark, landing, files_per_trigger, file_glob), marker), spark, folders,
+          landed=J.landed_bytes(spark, landing, file_glob))
     rows = J.latest_rows(folders.table(spark), ["term"])
     return rows.select("term", F.col("freq").cast("bigint")) if rows is not None else _empty(spark, "term string, freq bigint")
 
@@ -43,7 +44,8 @@ def streaming_collection_frequency(spark, landing, folders: StreamFolders, files
 def streaming_new_terms(spark, landing, folders: StreamFolders, files_per_trigger=1, file_glob=None,
                         marker=P.DEFAULT_MARKER) -> DataFrame:
     """Each marker term with the file and line that introduced it and the lines containing it."""
-    J.run(J.new_term_updates(_lines(spark, landing, files_per_trigger, file_glob), marker), spark, folders)
+    J.run(J.new_term_updates(_lines(spark, landing, files_per_trigger, file_glob), marker), spark, folders,
+          landed=J.landed_bytes(spark, landing, file_glob))
     rows = J.latest_rows(folders.table(spark), ["term"])
     schema = "term string, first_landed_at timestamp_ntz, first_source string, first_line_no bigint, n_lines bigint"
     return rows if rows is not None else _empty(spark, schema)
@@ -51,7 +53,8 @@ def streaming_new_terms(spark, landing, folders: StreamFolders, files_per_trigge
 
 def streaming_distinct_lines(spark, landing, folders: StreamFolders, files_per_trigger=1, file_glob=None) -> DataFrame:
     """Each distinct line once, at its first occurrence, with its number of copies."""
-    J.run(J.distinct_line_updates(_lines(spark, landing, files_per_trigger, file_glob)), spark, folders)
+    J.run(J.distinct_line_updates(_lines(spark, landing, files_per_trigger, file_glob)), spark, folders,
+          landed=J.landed_bytes(spark, landing, file_glob))
     rows = J.latest_rows(folders.table(spark), ["line_digest"])
     schema = "line string, source string, line_no bigint, landed_at timestamp_ntz, n_copies bigint"
     if rows is None:
@@ -66,9 +69,10 @@ def streaming_distinct_lines(spark, landing, folders: StreamFolders, files_per_t
 def streaming_line_quality(spark, landing, folders: StreamFolders, files_per_trigger=1, file_glob=None) -> DataFrame:
     """Per landing day: files, lines, malformed lines and repeats of earlier lines."""
     lines = _lines(spark, landing, files_per_trigger, file_glob)
+    landed = J.landed_bytes(spark, landing, file_glob)
     J.finish(
-        J.start(J.landing_day_updates(lines), spark, folders, name="days"),
-        J.start(J.distinct_line_updates(lines), spark, folders, name="lines"),
+        J.start(J.landing_day_updates(lines), spark, folders, name="days", landed=landed),
+        J.start(J.distinct_line_updates(lines), spark, folders, name="lines", landed=landed),
     )
     days = J.latest_rows(folders.table(spark, "days"), ["day", "source"])
     distinct = J.latest_rows(folders.table(spark, "lines"), ["line_digest"])
@@ -80,7 +84,8 @@ def streaming_line_quality(spark, landing, folders: StreamFolders, files_per_tri
 def streaming_current_abstracts(spark, landing, folders: StreamFolders, files_per_trigger=1,
                                 file_glob=None) -> DataFrame:
     """The current abstracts table after every delivery that has landed."""
-    J.run(J.current_abstract_updates(_abstracts(spark, landing, files_per_trigger, file_glob)), spark, folders)
+    J.run(J.current_abstract_updates(_abstracts(spark, landing, files_per_trigger, file_glob)), spark, folders,
+          landed=J.landed_bytes(spark, landing, file_glob))
     rows = J.latest_rows(folders.table(spark), ["doc_id"])
     if rows is None:
         return _empty(spark, "doc_id bigint, revision int, updated_at timestamp_ntz, status string, journal string, "
@@ -93,9 +98,10 @@ def windowed_term_mentions(spark, landing, folders: StreamFolders, files_per_tri
     """Daily mentions per term by revision time; rows over seven days late are reported, not counted."""
     feed = _abstracts(spark, landing, files_per_trigger, file_glob)
     mentions, too_late = J.counted_mentions(feed, marker)
+    landed = J.landed_bytes(spark, landing, file_glob)
     J.finish(
-        J.start(mentions, spark, folders, name="mentions"),
-        J.start(too_late, spark, folders, name="too_late", output_mode="append"),
+        J.start(mentions, spark, folders, name="mentions", landed=landed),
+        J.start(too_late, spark, folders, name="too_late", output_mode="append", landed=landed),
     )
     per_doc = J.latest_rows(folders.table(spark, "mentions"), ["window_start", "term", "doc_id"])
     if per_doc is None:
@@ -118,9 +124,10 @@ def streaming_term_similarity(spark, landing, folders: StreamFolders, files_per_
     published as a new version of the result table.
     """
     lines = _lines(spark, landing, files_per_trigger, file_glob)
+    landed = J.landed_bytes(spark, landing, file_glob)
     J.finish(
-        J.start(J.body_updates(lines, marker), spark, folders, name="bodies", output_mode="append"),
-        J.start(P.quarantine_malformed_lines(lines), spark, folders, name="quarantine", output_mode="append"),
+        J.start(J.body_updates(lines, marker), spark, folders, name="bodies", output_mode="append", landed=landed),
+        J.start(P.quarantine_malformed_lines(lines), spark, folders, name="quarantine", output_mode="append", landed=landed),
     )
     bodies = folders.table(spark, "bodies").read_all()
     result = folders.table(spark, "pairs")

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from termsim.plans import jobs
+from termsim.streaming import jobs as J
 from termsim.streaming import pipelines as SP
 from termsim.streaming.jobs import CORPUS_LINES_SCHEMA, StreamFolders, finish
 
@@ -144,3 +145,18 @@ def test_a_failed_stream_stops_the_others_and_is_reported():
     with pytest.raises(RuntimeError):
         finish(*streams)
     assert all(stream.stopped for stream in streams)
+
+
+def test_large_streams_deal_their_state_over_more_partitions(spark, tmp_path):
+    folder = str(tmp_path / "landing" / "one")
+    spark.range(1000).repartition(3).write.parquet(folder)
+    sizes = [os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert J.landed_bytes(spark, str(tmp_path / "landing" / "*")) == sum(sizes)
+    assert J.landed_bytes(spark, str(tmp_path / "nothing" / "*")) == 0
+    configured = spark.conf.get(J.SHUFFLE_PARTITIONS_CONF)
+    spark.conf.set(J.SHUFFLE_PARTITIONS_CONF, 200)
+    try:
+        found = [J.state_partitions(spark, landed) for landed in (0, 100 * J.STATE_PARTITION_BYTES, 1 << 40)]
+    finally:
+        spark.conf.set(J.SHUFFLE_PARTITIONS_CONF, configured)
+    assert found == [24, 100, 200]
